@@ -37,10 +37,10 @@ def cast_check(c: Column, source: T.DataType, target: str) -> tuple[Column, Colu
         return c.cast("string"), F.lit(True)
     if isinstance(source, _TEXT):
         blank = ~has_text(c)
-        value = F.when(blank, F.lit(None).cast(target)).otherwise(F.try_cast(c, target))
+        value = F.when(blank, F.lit(None).cast(target)).otherwise(c.try_cast(target))
         ok = blank | value.isNotNull()
         return value, ok
-    value = F.try_cast(c, target)
+    value = c.try_cast(target)
     return value, c.isNull() | value.isNotNull()
 
 
