@@ -155,8 +155,12 @@ def exact_matches(plays: DataFrame, songs: DataFrame, length_col: str = "length"
     return plays.join(cat, cond, "left").drop("_title", "_artist_name", "_duration")
 
 
-def warehouse_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """The warehouse fact: every match kept, hashed play id, whole-second start time."""
+def warehouse_songplays(staged_events: DataFrame, staged_songs: DataFrame,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """The warehouse fact: every match kept, hashed play id, whole-second start time.
+
+    ``carry`` names extra columns of ``staged_events`` to keep at the end.
+    """
     plays = staged_events.where(F.col("page") == PLAY_PAGE).withColumn(
         "start_time", warehouse_start_time("ts"))
     return exact_matches(plays, staged_songs).select(
@@ -166,6 +170,7 @@ def warehouse_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> Da
         F.col("artist_id").alias("artistid"),
         "sessionid", "location",
         F.col("useragent").alias("user_agent"),
+        *carry,
     )
 
 

@@ -22,7 +22,8 @@ from encore.operators.plays import filter_plays
 from encore.schemas import LAKE_DATASETS, LOG_COLUMNS
 from encore.session import scratch_folder, use_utc
 from encore.sources import tables
-from encore.sources.datasets import dataset_report, read_dataset, write_dataset
+from encore.sources import landing
+from encore.sources.datasets import dataset_report, read_dataset, replace_partitions, write_dataset
 from encore.sources.json_files import read_log_files, read_song_files
 
 # ---------------------------------------------------------------------------
@@ -272,3 +273,73 @@ SELECT 'songplays', count(*), count(DISTINCT start_time) FROM ({LAKE_SONGPLAYS_S
 """
 
 LAKE_REBUILD_SQL = f"{LAKE_SONG_JOB_SQL} UNION ALL {LAKE_LOG_JOB_SQL}"
+
+
+# ---------------------------------------------------------------------------
+# Late files: rewrite only the months they touch
+# ---------------------------------------------------------------------------
+
+
+def touched_months(records: DataFrame) -> DataFrame:
+    """Distinct (year, month) of the plays among ``records`` (NULL times excluded)."""
+    plays = filter_plays(records).where(F.col("ts").isNotNull())
+    t = lake_start_time("ts")
+    return plays.select(F.year(t).cast("int").alias("year"),
+                        F.month(t).cast("int").alias("month")).distinct()
+
+
+def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFrame,
+                   songs: DataFrame, path: str) -> DataFrame:
+    """Recompute the fact partitions of the months holding new plays and replace only those.
+
+    Every log row of a touched month (stored and new) feeds the recomputation;
+    partitions of other months keep their files.  Returns the touched months.
+    """
+    use_utc(spark)
+    months = touched_months(new_records).checkpoint(eager=True)
+    all_events = events.select(*LOG_COLUMNS).unionByName(new_records.select(*LOG_COLUMNS))
+    t = lake_start_time("ts")
+    in_months = all_events.withColumn("year", F.year(t).cast("int")).withColumn(
+        "month", F.month(t).cast("int")).join(months, ["year", "month"], "left_semi")
+    fact = star.lake_songplays(in_months.select(*LOG_COLUMNS), songs)
+    schema, parts = LAKE_DATASETS["songplays"]
+    replace_partitions(fact.select(*[f.name for f in schema.fields]), path, parts)
+    return months
+
+
+def rebuild_month_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake fact, then fold in the landed log files month by touched month.
+
+    Returns one row per partition after the update with its rows and whether
+    it was rewritten.
+    """
+    use_utc(spark)
+    path = f"{scratch_folder(spark, 'lake-fact')}/songplays.parquet"
+    songs = star.lake_songs(tables.song_records(spark, root))
+    events = tables.listen_events(spark, root)
+    schema, parts = LAKE_DATASETS["songplays"]
+    write_dataset(star.lake_songplays(events, songs).select(*[f.name for f in schema.fields]),
+                  path, parts)
+    landed = landing.typed_log_records(tables.landing_lines(spark, root))
+    months = refresh_months(spark, events, landed, songs, path)
+    stored = read_dataset(spark, path, schema)
+    counts = stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    flagged = months.withColumn("rewritten", F.lit(True))
+    out = counts.join(flagged, ["year", "month"], "left")
+    return out.select("year", "month", "rows",
+                      F.coalesce("rewritten", F.lit(False)).alias("rewritten"))
+
+
+def _rebuild_sql() -> str:
+    from encore.plans.ingest import LANDED_LOG_RECORDS_SQL
+    events = f"(SELECT * FROM listen_events UNION ALL BY NAME {LANDED_LOG_RECORDS_SQL})"
+    fact = LAKE_SONGPLAYS_SQL.replace("FROM listen_events p", f"FROM {events} p")
+    touched = (f"SELECT DISTINCT CAST(year(epoch_ms(ts)) AS INTEGER) AS year, "
+               f"CAST(month(epoch_ms(ts)) AS INTEGER) AS month FROM ({LANDED_LOG_RECORDS_SQL}) "
+               f"WHERE page = 'NextSong' AND ts IS NOT NULL")
+    return (f"SELECT f.year, f.month, count(*) AS rows, "
+            f"bool_or(t.year IS NOT NULL) AS rewritten FROM ({fact}) f "
+            f"LEFT JOIN ({touched}) t ON f.year = t.year AND f.month = t.month GROUP BY 1, 2")
+
+
+REBUILD_MONTH_PARTITIONS_SQL = _rebuild_sql()

@@ -18,7 +18,8 @@ from encore.operators import quality, star
 from encore.operators.plays import filter_plays
 from encore.schemas import STAR_TABLES
 from encore.session import scratch_folder, use_utc
-from encore.sources import catalog, tables
+from encore.plans import ingest
+from encore.sources import catalog, landing, tables
 
 # ---------------------------------------------------------------------------
 # Building the star from the input tables
@@ -68,16 +69,21 @@ SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_name,
 FROM song_records
 """
 
-WAREHOUSE_SONGPLAYS_SQL = f"""
+def songplays_sql(events_sql: str, songs_sql: str, carry: str = "") -> str:
+    """The warehouse fact in plain SQL over staged events and staged songs."""
+    return f"""
 SELECT md5(CAST(p.sessionid AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS playid,
        p.start_time, p.userid, p.level, s.song_id AS songid, s.artist_id AS artistid,
-       p.sessionid, p.location, p.useragent AS user_agent
+       p.sessionid, p.location, p.useragent AS user_agent{carry}
 FROM (SELECT *, make_timestamp(CAST(trunc(ts / 1000) AS BIGINT) * 1000000) AS start_time
-      FROM ({STAGED_EVENTS_SQL}) WHERE page = 'NextSong') p
-LEFT JOIN ({STAGED_SONGS_SQL}) s
+      FROM ({events_sql}) WHERE page = 'NextSong') p
+LEFT JOIN ({songs_sql}) s
   ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
 """
 
+
+WAREHOUSE_SONGPLAYS_SQL = songplays_sql(STAGED_EVENTS_SQL, STAGED_SONGS_SQL)
+
 WAREHOUSE_USERS_SQL = f"""
 SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level
 FROM ({STAGED_EVENTS_SQL}) WHERE page = 'NextSong'
@@ -298,10 +304,18 @@ def run_warehouse(spark: SparkSession, songs: DataFrame, events: DataFrame,
     replace the four dimensions, check.  Every write is validated first, so a
     bad value or a NULL in a required column stops the run before that write.
     """
+    return run_warehouse_staged(spark, star.stage_songs(songs), star.stage_events(events),
+                                database, location, fail_on_empty)
+
+
+def run_warehouse_staged(spark: SparkSession, staged_songs_in: DataFrame,
+                         staged_events_in: DataFrame, database: str,
+                         location: str | None = None, fail_on_empty: bool = True) -> DataFrame:
+    """A warehouse run whose inputs are already in the staging tables' shape and types."""
     use_utc(spark)
     catalog.create_tables(spark, database, location)
-    catalog.load_replace(spark, star.stage_songs(songs), database, "staging_songs")
-    catalog.load_replace(spark, star.stage_events(events), database, "staging_events")
+    catalog.load_replace(spark, staged_songs_in, database, "staging_songs")
+    catalog.load_replace(spark, staged_events_in, database, "staging_events")
     staged_events = spark.table(catalog.qualified(database, "staging_events"))
     staged_songs = spark.table(catalog.qualified(database, "staging_songs"))
     catalog.load_new_facts(spark, star.warehouse_songplays(staged_events, staged_songs), database)
@@ -408,3 +422,149 @@ _CUT_SQL = "file_time < TIMESTAMPTZ '2020-01-15 00:00:00+00'"
 LOAD_DIMENSION_REPLACE_SQL = _users_sql(f"NOT ({_CUT_SQL})")
 LOAD_DIMENSION_APPEND_SQL = f"{_users_sql(_CUT_SQL)} UNION ALL {_users_sql(f'NOT ({_CUT_SQL})')}"
 
+
+
+# ---------------------------------------------------------------------------
+# Reruns after new files land
+# ---------------------------------------------------------------------------
+
+STAR_NAMES = [s.name for s in STAR_TABLES]
+
+
+def landed_staging(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged songs, staged events) of the valid landed lines; invalid lines are left out."""
+    songs = landing.staged(ingest.checked_songs(lines), ingest.STAGING_SONGS)
+    events = landing.staged(ingest.checked_events(lines, ingest.event_paths("paths", jsonpaths)),
+                            ingest.STAGING_EVENTS)
+    return songs, events
+
+
+def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
+    """A first run over the inputs, then a rerun whose staging also holds the landed files.
+
+    The rerun replaces staging, appends only plays whose id is not stored yet
+    and rebuilds the dimensions.  Returns each star table's rows before and
+    after the rerun.
+    """
+    use_utc(spark)
+    location = scratch_folder(spark, "warehouse-rerun")
+    database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    songs, events = tables.song_records(spark, root), tables.listen_events(spark, root)
+    run_warehouse(spark, songs, events, database, location)
+    before = catalog.table_counts(spark, database, STAR_NAMES).collect()
+    new_songs, new_events = landed_staging(spark, tables.landing_lines(spark, root),
+                                           tables.log_jsonpaths(spark, root))
+    run_warehouse_staged(spark, star.stage_songs(songs).unionByName(new_songs),
+                         star.stage_events(events).unionByName(new_events), database)
+    after = {r["table_name"]: r["rows"] for r in
+             catalog.table_counts(spark, database, STAR_NAMES).collect()}
+    rows = [(r["table_name"], r["rows"], after[r["table_name"]]) for r in before]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+_ALL_EVENTS_SQL = f"({STAGED_EVENTS_SQL}) UNION ALL BY NAME ({ingest.STAGE_LOG_FILES_BY_PATHS_SQL})"
+_ALL_SONGS_SQL = f"({STAGED_SONGS_SQL}) UNION ALL BY NAME ({ingest.STAGE_SONG_FILES_SQL})"
+_FACT_2_SQL = songplays_sql(_ALL_EVENTS_SQL, _ALL_SONGS_SQL)
+_FACT_AFTER_SQL = (f"SELECT * FROM ({WAREHOUSE_SONGPLAYS_SQL}) UNION ALL SELECT * FROM ({_FACT_2_SQL}) "
+                   f"WHERE playid NOT IN (SELECT playid FROM ({WAREHOUSE_SONGPLAYS_SQL}) "
+                   f"WHERE playid IS NOT NULL)")
+
+WAREHOUSE_RERUN_APPEND_SQL = f"""
+SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({WAREHOUSE_SONGPLAYS_SQL})) AS rows_before,
+       (SELECT count(*) FROM ({_FACT_AFTER_SQL})) AS rows_after
+UNION ALL SELECT 'users', (SELECT count(*) FROM ({WAREHOUSE_USERS_SQL})),
+       (SELECT count(*) FROM (SELECT DISTINCT userid, firstname, lastname, gender, level
+                              FROM ({_ALL_EVENTS_SQL}) WHERE page = 'NextSong'))
+UNION ALL SELECT 'songs', (SELECT count(*) FROM ({WAREHOUSE_SONGS_SQL})),
+       (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration
+                              FROM ({_ALL_SONGS_SQL})))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM ({WAREHOUSE_ARTISTS_SQL})),
+       (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
+                                     artist_latitude, artist_longitude FROM ({_ALL_SONGS_SQL})))
+UNION ALL SELECT 'time', (SELECT count(*) FROM ({WAREHOUSE_SONGPLAYS_SQL})),
+       (SELECT count(*) FROM ({_FACT_AFTER_SQL}))
+"""
+
+
+def run_hourly_load(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame, database: str,
+                    hour_start: str) -> int:
+    """One scheduled run: stage the log files that landed in ``[hour_start, +1 hour)`` and
+    append their plays whose id is not stored yet.  Returns the plays added.
+
+    The staging table is replaced with the window's valid lines; the fact
+    batch is validated and materialized before the append, so a failed run
+    changes nothing and a rerun of the same hour adds nothing.
+    """
+    use_utc(spark)
+    start = F.lit(hour_start).cast("timestamp")
+    window = lines.where((F.col("file_time") >= start)
+                         & (F.col("file_time") < start + F.expr("INTERVAL 1 HOUR")))
+    checked = ingest.checked_events(landing.under(window, landing.LOG_PREFIX),
+                                    ingest.event_paths("paths", jsonpaths))
+    ingest.stage_landed(spark, checked, ingest.STAGING_EVENTS, database)
+    staged_events = spark.table(catalog.qualified(database, "staging_events"))
+    staged_songs = spark.table(catalog.qualified(database, "staging_songs"))
+    return catalog.load_new_facts(spark, star.warehouse_songplays(staged_events, staged_songs),
+                                  database)
+
+
+def hourly_replay(stored_fact: DataFrame, staged_songs: DataFrame, lines: DataFrame,
+                  jsonpaths: DataFrame) -> DataFrame:
+    """What replaying the hourly runs in hour order adds, computed in one distributed pass.
+
+    A landed play is appended by the run of its file's landing hour exactly
+    when its play id is neither stored before the first run nor carried by a
+    play of an earlier hour; plays of one hour sharing a new id are all
+    appended.  So per play id only the earliest landing hour counts, which is
+    an aggregation, not a loop over runs.
+    """
+    logs = landing.under(lines, landing.LOG_PREFIX).withColumn(
+        "_hour", F.date_trunc("hour", "file_time"))
+    per_hour = logs.groupBy("_hour").agg(F.count_distinct("path").alias("files"),
+                                         F.count(F.lit(1)).alias("lines"))
+    rejected = (ingest.checked_events(logs, ingest.event_paths("keys"))
+                .where(F.col("reason").isNotNull())
+                .groupBy(F.date_trunc("hour", "file_time").alias("_hour"))
+                .agg(F.count(F.lit(1)).alias("rejected")))
+    checked = landing.check_lines(logs, ingest.STAGING_EVENTS,
+                                  ingest.event_paths("paths", jsonpaths))
+    staged = checked.where(~F.col("blank") & F.col("reason").isNull()).withColumn(
+        "_hour", F.date_trunc("hour", "file_time"))
+    fact = star.warehouse_songplays(staged, staged_songs, carry=("_hour",))
+    stored = stored_fact.select("playid").where(F.col("playid").isNotNull()).distinct()
+    fresh = fact.join(stored, "playid", "left_anti")
+    first = fresh.groupBy("playid").agg(F.min("_hour").alias("_first"))
+    added = (fresh.join(first, "playid").where(F.col("_hour") == F.col("_first"))
+             .groupBy("_hour").agg(F.count(F.lit(1)).alias("plays_added")))
+    out = per_hour.join(rejected, "_hour", "left").join(added, "_hour", "left")
+    return out.select(F.col("_hour").alias("run_hour"), "files", "lines",
+                      F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+                      F.coalesce("plays_added", F.lit(0)).cast("long").alias("plays_added"))
+
+
+def hourly_window_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour of log files: files, lines, rejected lines and plays the run adds."""
+    events = star.stage_events(tables.listen_events(spark, root))
+    songs = star.stage_songs(tables.song_records(spark, root))
+    return hourly_replay(star.warehouse_songplays(events, songs), songs,
+                         tables.landing_lines(spark, root), tables.log_jsonpaths(spark, root))
+
+
+_HOUR_SQL = "date_trunc('hour', file_time AT TIME ZONE 'UTC')"
+_LANDED_STAGED_WITH_HOUR = (
+    f"SELECT v.*, {_HOUR_SQL} AS h FROM ({ingest._EVENTS_BY_LIST}) WHERE NOT blank AND reason IS NULL")
+_LANDED_FACT_SQL = songplays_sql(_LANDED_STAGED_WITH_HOUR, STAGED_SONGS_SQL, carry=", p.h")
+
+HOURLY_WINDOW_LOADS_SQL = f"""
+WITH ll AS (SELECT path, {_HOUR_SQL} AS h FROM landing_lines WHERE starts_with(path, 'log_data/')),
+ph AS (SELECT h, count(DISTINCT path) AS files, count(*) AS lines FROM ll GROUP BY h),
+rj AS (SELECT {_HOUR_SQL} AS h, count(*) AS n FROM ({ingest._EVENTS_BY_KEYS})
+       WHERE reason IS NOT NULL GROUP BY 1),
+fr AS (SELECT * FROM ({_LANDED_FACT_SQL})
+       WHERE playid IS NULL OR playid NOT IN (SELECT playid FROM ({WAREHOUSE_SONGPLAYS_SQL})
+                                               WHERE playid IS NOT NULL)),
+fa AS (SELECT fr.h, count(*) AS n FROM fr JOIN (SELECT playid, min(h) AS fh FROM fr GROUP BY 1) f
+       ON fr.playid = f.playid AND fr.h = f.fh GROUP BY 1)
+SELECT ph.h AS run_hour, ph.files, ph.lines, coalesce(rj.n, 0) AS rejected, coalesce(fa.n, 0) AS plays_added
+FROM ph LEFT JOIN rj ON ph.h = rj.h LEFT JOIN fa ON ph.h = fa.h
+"""
