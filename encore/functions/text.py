@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's Python functions by value, so executors run them without
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EDGE_WS = r"^\s+|\s+$"
 
 
