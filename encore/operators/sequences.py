@@ -7,6 +7,10 @@ rows into time buckets (an hour of ``ts`` by default), order rows only inside
 a small table with one row per ``(key, bucket)``.  The largest sort is then
 one key's rows of one bucket.
 
+Rows are shuffled once, on ``(key, bucket)``: :func:`bucketed` adds the bucket
+and can de-duplicate in the same partitioning, the windows reuse it, and the
+boundary table is joined back on the same columns.
+
 Order columns must all sort ascending; encode "NULLs last" or descending
 order with extra helper columns before calling.
 """
@@ -15,64 +19,87 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+BUCKET = "_bkt"
+
 
+def bucketed(df: DataFrame, keys: list[str], ts: str = "ts", bucket_ms: int = HOUR_MS,
+             distinct: bool = False) -> DataFrame:
+    """Add the time bucket and hash-partition on ``(keys, bucket)``.
+
+    With ``distinct``, whole-row copies are removed inside that partitioning
+    (rows that are equal share keys and bucket), so no second shuffle is needed.
+    """
+    out = df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long"))
+    out = out.repartition(*keys, BUCKET)
+    return out.distinct() if distinct else out
 
-def _bucket(ts: str, width_ms: int) -> Column:
-    return F.floor(F.col(ts) / F.lit(width_ms)).cast("long")
 
+def _join_back(rows: DataFrame, edges: DataFrame, cols: list[str], null_safe: bool) -> DataFrame:
+    if not null_safe:
+        return rows.join(edges, cols, "left")
+    renamed = edges.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                           *[c for c in edges.columns if c not in cols])
+    cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols])
+    return rows.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols`` where NULL equals NULL (keys may be NULL)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols])
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
+
+def _ensure_bucket(df: DataFrame, keys: list[str], ts: str, bucket_ms: int) -> DataFrame:
+    return df if BUCKET in df.columns else bucketed(df, keys, ts, bucket_ms)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  ts: str = "ts", bucket_ms: int = HOUR_MS, prefix: str = "prev_") -> DataFrame:
+                  ts: str = "ts", bucket_ms: int = HOUR_MS, prefix: str = "prev_",
+                  null_safe: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: the value on the previous row of the key.
 
     Rows are ordered by ``order`` (ascending) within each key; ``ts`` (epoch
     milliseconds, non-NULL) must be the first order column so buckets follow
-    the order.  ``prev_present`` is true when a previous row exists.
+    the order.  ``prev_present`` is true when a previous row exists.  Set
+    ``null_safe`` when a key column can be NULL (NULL keys then group together).
+    The bucket column stays on the result so later steps keep the partitioning;
+    :func:`drop_bucket` removes it.
     """
-    b = "_bkt"
-    d = df.withColumn(b, _bucket(ts, bucket_ms))
+    d = _ensure_bucket(df, keys, ts, bucket_ms)
     packed = F.struct(F.lit(True).alias("present"), *[F.col(c).alias(c) for c in carry])
-    w_in = Window.partitionBy(*keys, b).orderBy(*order)
-    d = d.withColumn("_rn", F.row_number().over(w_in)).withColumn("_lag", F.lag(packed).over(w_in))
-    # Last row of each (key, bucket): the maximum of the order columns, with the carried values.
-    last = d.groupBy(*keys, b).agg(F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                                                  packed.alias("v"))).alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy(b)
-    edge = last.select(*keys, b, F.lag(F.col("_last.v")).over(w_b).alias("_edge"))
-    joined = _null_safe_join(d, edge, [*keys, b])
-    chosen = F.when(F.col("_rn") == 1, F.col("_edge")).otherwise(F.col("_lag"))
-    out = joined.withColumn("_prev", chosen)
+    w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    w_all = Window.partitionBy(*keys, BUCKET)
+    d = (d.withColumn("_rn", F.row_number().over(w_in))
+          .withColumn("_lag", F.lag(packed).over(w_in))
+          .withColumn("_cnt", F.count(F.lit(1)).over(w_all)))
+    # The last row of each (key, bucket) is handed to the next bucket of the key.
+    last = d.where(F.col("_rn") == F.col("_cnt")).select(*keys, BUCKET, packed.alias("_v"))
+    edges = last.select(*keys, BUCKET, F.lag("_v").over(
+        Window.partitionBy(*keys).orderBy(BUCKET)).alias("_edge"))
+    joined = _join_back(d, edges, [*keys, BUCKET], null_safe)
+    out = joined.withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_edge"))
+                            .otherwise(F.col("_lag")))
     out = out.withColumn(f"{prefix}present", F.coalesce(F.col("_prev.present"), F.lit(False)))
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_prev.{c}"))
-    return out.drop(b, "_rn", "_lag", "_edge", "_prev")
+    return out.drop("_rn", "_lag", "_cnt", "_edge", "_prev")
 
 
 def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                ts: str = "ts", bucket_ms: int = HOUR_MS) -> DataFrame:
+                ts: str = "ts", bucket_ms: int = HOUR_MS, null_safe: bool = False) -> DataFrame:
     """Running maximum of ``value`` (NULLs ignored) up to and including each row, per key.
 
     Used to carry the latest "start" marker forward, as in sessionization.
     """
-    b = "_bkt"
-    d = df.withColumn(b, _bucket(ts, bucket_ms))
-    w_in = (Window.partitionBy(*keys, b).orderBy(*order)
+    d = _ensure_bucket(df, keys, ts, bucket_ms)
+    upto = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_in", F.max(value).over(w_in))
-    per_bucket = d.groupBy(*keys, b).agg(F.max(value).alias("_bmax"))
-    w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, b, F.max("_bmax").over(w_b).alias("_before"))
-    joined = _null_safe_join(d, carried, [*keys, b])
-    return joined.withColumn(out, F.greatest("_in", "_before")).drop(b, "_in", "_before")
+    d = d.withColumn("_in", F.max(value).over(upto)).withColumn(
+        "_bmax", F.max(value).over(Window.partitionBy(*keys, BUCKET)))
+    per_bucket = d.select(*keys, BUCKET, "_bmax").dropDuplicates([*keys, BUCKET])
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, BUCKET, F.max("_bmax").over(before).alias("_before"))
+    joined = _join_back(d, carried, [*keys, BUCKET], null_safe)
+    return joined.withColumn(out, F.greatest("_in", "_before")).drop("_in", "_bmax", "_before")
+
+
+def drop_bucket(df: DataFrame) -> DataFrame:
+    return df.drop(BUCKET) if BUCKET in df.columns else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions.casting import has_text
 from encore.functions.time import lake_start_time
 from encore.operators.plays import clean_plays, user_int
-from encore.operators.sequences import running_max, with_previous
+from encore.operators.sequences import bucketed, drop_bucket, running_max, with_previous
 from encore.sources import tables
 
 SESSION_GAP_MS = 1_800_000  # thirty minutes of silence ends a listening session
@@ -22,11 +22,12 @@ SESSION_GAP_MS = 1_800_000  # thirty minutes of silence ends a listening session
 
 def sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Listening sessions per user: a gap above ``gap_ms`` between plays starts a new one."""
-    p = clean_plays(tables.listen_events(spark, root), need_user=True).select("userId", "ts")
+    plays = clean_plays(tables.listen_events(spark, root), distinct=False, need_user=True)
+    p = bucketed(plays, ["userId"], distinct=True).select("userId", "ts", "_bkt")
     p = with_previous(p, ["userId"], ["ts"], ["ts"])
     starts = p.withColumn("_start", F.when(
         ~F.col("prev_present") | ((F.col("ts") - F.col("prev_ts")) > gap_ms), F.col("ts")))
-    tagged = running_max(starts, ["userId"], ["ts"], "_start", "session_start")
+    tagged = drop_bucket(running_max(starts, ["userId"], ["ts"], "_start", "session_start"))
     sessions = tagged.groupBy("userId", "session_start").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("plays"))
     # One row per session: numbering a user's sessions sorts sessions, not plays.
@@ -54,14 +55,14 @@ def _level_rows(events: DataFrame, levels: tuple[str, ...] | None) -> DataFrame:
     cond = has_text("userId") & F.col("ts").isNotNull() & F.col("level").isNotNull()
     if levels:
         cond = cond & F.col("level").isin(*levels)
-    return events.where(cond).select("userId", "ts", "level").distinct()
+    return bucketed(events.where(cond).select("userId", "ts", "level"), ["userId"], distinct=True)
 
 
 def level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each change of subscription level, with when it happened and the previous record's time."""
     rows = _level_rows(tables.listen_events(spark, root), ("free", "paid"))
     rows = with_previous(rows, ["userId"], ["ts", "level"], ["ts", "level"])
-    changed = rows.where(F.col("prev_present") & (F.col("level") != F.col("prev_level")))
+    changed = drop_bucket(rows).where(F.col("prev_present") & (F.col("level") != F.col("prev_level")))
     return changed.select(user_int().alias("userid"), F.col("prev_level").alias("from_level"),
                           F.col("level").alias("to_level"),
                           lake_start_time("ts").alias("changed_at"),
@@ -83,7 +84,7 @@ def users_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Each user's level as validity periods: a period runs until the next one starts."""
     rows = _level_rows(tables.listen_events(spark, root), None)
     rows = with_previous(rows, ["userId"], ["ts", "level"], ["level"])
-    starts = rows.where(~F.col("prev_present") | (F.col("level") != F.col("prev_level")))
+    starts = drop_bucket(rows).where(~F.col("prev_present") | (F.col("level") != F.col("prev_level")))
     # One row per period: ordering a user's periods is small even for a busy user.
     nxt = F.lead("ts").over(Window.partitionBy("userId").orderBy("ts", "level"))
     periods = starts.select("userId", "level", F.col("ts").alias("_from"), nxt.alias("_to"))
@@ -107,13 +108,19 @@ FROM s
 
 def next_song_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often one (song, artist) directly follows another within a session."""
-    p = clean_plays(tables.listen_events(spark, root), need_session=True, need_song=True).select(
-        "userId", "sessionId", "ts", "itemInSession", "song", "artist",
+    plays = clean_plays(tables.listen_events(spark, root), distinct=False, need_session=True,
+                        need_song=True)
+    # userId may be NULL here: key on (text, is-NULL) so the keys never hold NULL.
+    keyed = plays.withColumn("_uid", F.coalesce("userId", F.lit(""))).withColumn(
+        "_uid_null", F.col("userId").isNull())
+    keys = ["_uid", "_uid_null", "sessionId"]
+    p = bucketed(keyed, keys, distinct=True).select(
+        *keys, "_bkt", "ts", "itemInSession", "song", "artist",
         F.col("itemInSession").isNull().alias("_item_null"),
         F.col("artist").isNull().alias("_artist_null"))
     # Ties: ts, then itemInSession, song and artist ascending, NULLs last.
     order = ["ts", "_item_null", "itemInSession", "song", "_artist_null", "artist"]
-    p = with_previous(p, ["userId", "sessionId"], order, ["song", "artist"])
+    p = drop_bucket(with_previous(p, keys, order, ["song", "artist"]))
     pairs = p.where(F.col("prev_present"))
     return pairs.groupBy(F.col("prev_song").alias("song"), F.col("prev_artist").alias("artist"),
                          F.col("song").alias("next_song"), F.col("artist").alias("next_artist")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.operators.sequences import running_max, with_previous
+from encore.operators.sequences import drop_bucket, running_max, with_previous
 from encore.plans import ingest, warehouse
 from encore.schemas import LANDING_LINES_SCHEMA, LISTEN_EVENTS_SCHEMA, SONG_RECORDS_SCHEMA
 from encore.session import scratch_folder
@@ -29,7 +29,7 @@ def test_previous_row_does_not_depend_on_bucket_width(spark):
     whole = Window.partitionBy("user").orderBy("ts", "song")
     want = spark_rows(df.select("user", "ts", "song", F.lag("song").over(whole).alias("p")))
     for width in (1_000, 60_000, 3_600_000, 10**12):
-        got = with_previous(df, ["user"], ["ts", "song"], ["song"], bucket_ms=width)
+        got = drop_bucket(with_previous(df, ["user"], ["ts", "song"], ["song"], bucket_ms=width))
         assert spark_rows(got.select("user", "ts", "song", F.col("prev_song").alias("p"))) == want
 
 
@@ -39,7 +39,7 @@ def test_running_max_does_not_depend_on_bucket_width(spark):
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     want = spark_rows(df.select("user", "ts", "song", F.max("v").over(whole).alias("m")))
     for width in (1_000, 3_600_000):
-        got = running_max(df, ["user"], ["ts", "song"], "v", "m", bucket_ms=width)
+        got = drop_bucket(running_max(df, ["user"], ["ts", "song"], "v", "m", bucket_ms=width))
         assert spark_rows(got.select("user", "ts", "song", "m")) == want
 
 
