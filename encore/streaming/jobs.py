@@ -40,8 +40,24 @@ def read_records(spark: SparkSession, folder: str, files_per_trigger: int | None
     return reader.json(folder)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                     "HDFSBackedStateStoreProvider")
+_ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                     "RocksDBStateStoreProvider")
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (distinct records, open sessions) in RocksDB on local disk
+    instead of executor memory, unless the session already chose a provider.  A query
+    keeps the provider recorded in its checkpoint, so this only affects new checkpoints."""
+    if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+
+
 def _start(frame: DataFrame, output: str, checkpoint: str, name: str, mode: str = "append",
            fmt: str = "parquet") -> StreamingQuery:
+    prefer_rocksdb_state(frame.sparkSession)
     return (frame.writeStream.format(fmt).outputMode(mode).option("path", output)
             .option("checkpointLocation", checkpoint).queryName(name)
             .trigger(availableNow=True).start())
