@@ -332,15 +332,17 @@ def star_report(spark: SparkSession, database: str, fail_on_empty: bool = True)
     parts = []
     for spec in STAR_TABLES:
         df = spark.table(catalog.qualified(database, spec.name))
-        count = df.agg(F.count(F.lit(1)).alias("row_count"))
         if spec.key:
-            dupes = (df.where(F.col(spec.key[0]).isNotNull()).groupBy(*spec.key).count()
-                     .where("count > 1").agg(F.count(F.lit(1)).alias("duplicate_keys")))
+            # One pass: rows per key value (partial aggregation), then totals and repeats.
+            per_key = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
+            keyed = F.col(spec.key[0]).isNotNull()
+            stats = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+                                F.count_if(keyed & (F.col("_n") > 1)).alias("duplicate_keys"))
         else:
-            dupes = spark.range(1).select(F.lit(None).cast("long").alias("duplicate_keys"))
-        parts.append(count.crossJoin(dupes).select(
-            F.lit(spec.name).alias("table_name"), "row_count", "duplicate_keys",
-            (F.col("row_count") > 0).alias("passed")))
+            stats = df.agg(F.count(F.lit(1)).alias("row_count"),
+                           F.lit(None).cast("long").alias("duplicate_keys"))
+        parts.append(stats.select(F.lit(spec.name).alias("table_name"), "row_count",
+                                  "duplicate_keys", (F.col("row_count") > 0).alias("passed")))
     rows = quality.union_all(parts).collect()
     report = spark.createDataFrame(rows, "table_name string, row_count bigint, "
                                          "duplicate_keys bigint, passed boolean")
