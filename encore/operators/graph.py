@@ -5,8 +5,9 @@ that carry the same normalized name).  Each round, every attribute value
 takes the smallest label among its nodes and every node the smallest label
 among its values; labels stop changing after about half the component
 diameter many rounds.  Each round is two aggregations and two joins, all
-distributed; the labels are checkpointed each round so the plan does not
-grow with the number of rounds.
+distributed; the labels are written to the shared checkpoint folder each
+round, so the plan does not grow with the number of rounds and a lost
+executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_root
+from encore.session import discard, materialize
 
 
 def components(nodes: DataFrame, links: DataFrame, node: str, value: str,
@@ -24,15 +25,17 @@ def components(nodes: DataFrame, links: DataFrame, node: str, value: str,
     ``nodes`` holds every node once (column ``node``); ``links`` holds
     ``(node, value)`` pairs.  Nodes without links form components of one.
     """
-    checkpoint_root(nodes.sparkSession)
-    links = links.select(node, value).distinct().checkpoint(eager=True)
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
+    spark = nodes.sparkSession
+    links, links_folder = materialize(links.select(node, value).distinct(), "graph-links")
+    labels, folder = materialize(nodes.select(node, F.col(node).alias("label")), "graph-labels")
     for _ in range(max_rounds):
         per_value = links.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
         offered = links.join(per_value, value).groupBy(node).agg(F.min("vlabel").alias("offer"))
-        nxt = labels.join(offered, node, "left").select(
+        nxt, nxt_folder = materialize(labels.join(offered, node, "left").select(
             node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved")).checkpoint(eager=True)
+            (F.col("offer") < F.col("label")).alias("_moved")), "graph-labels")
+        discard(spark, folder)
+        folder = nxt_folder
         moved = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:

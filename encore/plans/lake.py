@@ -20,7 +20,7 @@ from encore.functions.time import lake_start_time, warehouse_start_time
 from encore.operators import star
 from encore.operators.plays import filter_plays
 from encore.schemas import LAKE_DATASETS, LOG_COLUMNS
-from encore.session import scratch_folder, use_utc
+from encore.session import materialize, scratch_folder, use_utc
 from encore.sources import tables
 from encore.sources import landing
 from encore.sources.datasets import dataset_report, read_dataset, replace_partitions, write_dataset
@@ -296,7 +296,7 @@ def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFram
     partitions of other months keep their files.  Returns the touched months.
     """
     use_utc(spark)
-    months = touched_months(new_records).checkpoint(eager=True)
+    months, _ = materialize(touched_months(new_records), "touched-months")
     all_events = events.select(*LOG_COLUMNS).unionByName(new_records.select(*LOG_COLUMNS))
     t = lake_start_time("ts")
     in_months = all_events.withColumn("year", F.year(t).cast("int")).withColumn(

@@ -74,3 +74,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "batch"):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()`` but stores columnar, compressed
+    files instead of serialized rows, and the copy survives the loss of any
+    executor.  Returns ``(frame, folder)``; pass the folder to :func:`discard`
+    once the copy is no longer needed.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder), folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder made by :func:`materialize` in this run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
