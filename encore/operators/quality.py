@@ -85,6 +85,28 @@ def primary_key(name: str, df: DataFrame, key: list[str]) -> DataFrame:
     return _finish(dupes.agg(*_row(name, "primary_key", ", ".join(key), F.count(F.lit(1)))))
 
 
+def table_checks(name: str, df: DataFrame, required: list[str], limits: dict[str, int],
+                 key: list[str] | None = None) -> DataFrame:
+    """Emptiness, NULLs in required columns and over-long text in one pass; duplicate
+    keys in a second (partially aggregated) pass."""
+    counts = {"*": F.count(F.lit(1))}
+    counts.update({f"null:{c}": F.count_if(F.col(c).isNull()) for c in required})
+    counts.update({f"long:{c}": F.count_if(F.length(F.col(c)) > n) for c, n in limits.items()})
+    agg = df.agg(*[v.alias(f"_c{i}") for i, v in enumerate(counts.values())])
+    stack = ", ".join(
+        f"'{'not_empty' if k == '*' else ('not_null' if k.startswith('null') else 'max_length')}', "
+        f"{'CAST(NULL AS STRING)' if k == '*' else repr(k.split(':', 1)[1])}, `_c{i}`"
+        for i, k in enumerate(counts))
+    long = agg.selectExpr(f"stack({len(counts)}, {stack}) AS (check_name, column_name, observed)")
+    report = long.select(F.lit(name).alias("table_name"), "check_name", "column_name",
+                         F.col("observed").cast("long").alias("observed")).withColumn(
+        "passed", F.when(F.col("check_name") == "not_empty", F.col("observed") > 0)
+        .otherwise(F.col("observed") == 0))
+    if key:
+        report = report.unionByName(primary_key(name, df, key))
+    return report
+
+
 def gate(report: DataFrame, missing: list[str] | None = None) -> list:
     """Collect the (small) report and raise :class:`DataQualityError` on any failure."""
     rows = report.collect()

@@ -225,13 +225,10 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Emptiness, required columns, duplicate keys and text lengths of the whole star."""
     star_tables = star_from_inputs(spark, root)
-    parts = [quality.not_empty(star_tables)]
-    for s in STAR_TABLES:
-        df = star_tables[s.name]
-        parts.append(quality.not_null(s.name, df, s.required))
-        if s.key:
-            parts.append(quality.primary_key(s.name, df, list(s.key)))
-        parts.append(quality.max_length(s.name, df, {c.name: c.max_length for c in s.text_columns}))
+    parts = [quality.table_checks(s.name, star_tables[s.name], s.required,
+                                  {c.name: c.max_length for c in s.text_columns},
+                                  list(s.key) or None)
+             for s in STAR_TABLES]
     return _star_report(spark, parts)
 
 

@@ -124,3 +124,20 @@ def test_failed_replace_keeps_old_rows(spark):
     with pytest.raises(DataQualityError):
         catalog.load_replace(spark, bad, database, "users")
     assert [r["level"] for r in spark.table(catalog.qualified(database, "users")).collect()] == ["free"]
+
+
+def test_stored_tables_gate(spark):
+    location = scratch_folder(spark, "gate")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    catalog.create_tables(spark, database, location)
+    with pytest.raises(DataQualityError, match="users"):
+        catalog.check_stored_not_empty(spark, database, ["users"])
+    with pytest.raises(DataQualityError, match="missing"):
+        catalog.check_stored_not_empty(spark, database, ["nope"])
+    with pytest.raises(DataQualityError):
+        catalog.check_stored_not_empty(spark, database, [])
+    spark.createDataFrame([(1, "A", "B", "F", "free")],
+                          "userid int, first_name string, last_name string, gender string, level string"
+                          ).write.insertInto(catalog.qualified(database, "users"))
+    rows = catalog.check_stored_not_empty(spark, database, ["users"])
+    assert rows[0]["observed"] == 1 and rows[0]["passed"]
