@@ -28,13 +28,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "encore",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the library's recommended settings."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+def build_session(master: str | None = "local[*]", app_name: str = "encore",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the library's recommended settings.
+
+    ``master=None`` leaves the master to ``spark-submit``; ``shuffle_partitions=None``
+    keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = (builder.master(master).config("spark.ui.enabled", "false")
+                   .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
