@@ -103,3 +103,46 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
 def drop_bucket(df: DataFrame) -> DataFrame:
     return df.drop(BUCKET) if BUCKET in df.columns else df
+
+
+def running_count(df: DataFrame, keys: list[str], order: list[str], out: str,
+                  ts: str = "ts", bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Number of rows of the key up to and including each row (1, 2, ... in order).
+
+    The count inside a bucket is a row number; the rows of earlier buckets come
+    from a running sum over the per-bucket counts.
+    """
+    d = _ensure_bucket(df, keys, ts, bucket_ms)
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order)))
+    sizes = d.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = sizes.select(*keys, BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_before"))
+    joined = _join_back(d, carried, [*keys, BUCKET], False)
+    return joined.withColumn(out, (F.col("_rn") + F.col("_before")).cast("long")).drop(
+        "_rn", "_before")
+
+
+def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+              ts: str = "ts", bucket_ms: int = HOUR_MS, prefix: str = "next_") -> DataFrame:
+    """Add ``next_<c>`` for each ``carry`` column: the value on the following row of the key.
+
+    The mirror of :func:`with_previous`: the first row of each bucket is handed
+    back to the last row of the key's previous non-empty bucket.
+    """
+    d = _ensure_bucket(df, keys, ts, bucket_ms)
+    packed = F.struct(F.lit(True).alias("present"), *[F.col(c).alias(c) for c in carry])
+    w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    d = (d.withColumn("_rn", F.row_number().over(w_in))
+          .withColumn("_lead", F.lead(packed).over(w_in))
+          .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET))))
+    first = d.where(F.col("_rn") == 1).select(*keys, BUCKET, packed.alias("_v"))
+    edges = first.select(*keys, BUCKET, F.lead("_v").over(
+        Window.partitionBy(*keys).orderBy(BUCKET)).alias("_edge"))
+    joined = _join_back(d, edges, [*keys, BUCKET], False)
+    out = joined.withColumn("_next", F.when(F.col("_rn") == F.col("_cnt"), F.col("_edge"))
+                            .otherwise(F.col("_lead")))
+    out = out.withColumn(f"{prefix}present", F.coalesce(F.col("_next.present"), F.lit(False)))
+    for c in carry:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_next.{c}"))
+    return out.drop("_rn", "_lead", "_cnt", "_edge", "_next")

@@ -8,13 +8,14 @@ many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.casting import has_text
 from encore.functions.time import lake_start_time
 from encore.operators.plays import clean_plays, user_int
-from encore.operators.sequences import bucketed, drop_bucket, running_max, with_previous
+from encore.operators.sequences import (bucketed, drop_bucket, running_count, running_max,
+                                        with_next, with_previous)
 from encore.sources import tables
 
 SESSION_GAP_MS = 1_800_000  # thirty minutes of silence ends a listening session
@@ -30,10 +31,13 @@ def sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS
     tagged = drop_bucket(running_max(starts, ["userId"], ["ts"], "_start", "session_start"))
     sessions = tagged.groupBy("userId", "session_start").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("plays"))
-    # One row per session: numbering a user's sessions sorts sessions, not plays.
-    number = F.row_number().over(Window.partitionBy("userId").orderBy("session_start"))
-    return sessions.select(user_int().alias("userid"), number.cast("int").alias("session_number"),
-                           lake_start_time("_first").alias("started"),
+    # Number a user's sessions with the bucketed running count as well: a user
+    # can have as many sessions as plays (one play every half hour and more).
+    numbered = drop_bucket(running_count(sessions.withColumnRenamed("_first", "ts"), ["userId"],
+                                         ["ts"], "session_number"))
+    return numbered.select(user_int().alias("userid"),
+                           F.col("session_number").cast("int").alias("session_number"),
+                           lake_start_time("ts").alias("started"),
                            lake_start_time("_last").alias("ended"), "plays")
 
 
@@ -85,9 +89,12 @@ def users_level_history(spark: SparkSession, root: str) -> DataFrame:
     rows = _level_rows(tables.listen_events(spark, root), None)
     rows = with_previous(rows, ["userId"], ["ts", "level"], ["level"])
     starts = drop_bucket(rows).where(~F.col("prev_present") | (F.col("level") != F.col("prev_level")))
-    # One row per period: ordering a user's periods is small even for a busy user.
-    nxt = F.lead("ts").over(Window.partitionBy("userId").orderBy("ts", "level"))
-    periods = starts.select("userId", "level", F.col("ts").alias("_from"), nxt.alias("_to"))
+    # A user can change level often, so the next period start is found with the
+    # bucketed helper too.
+    starts = drop_bucket(with_next(starts.select("userId", "ts", "level"), ["userId"],
+                                   ["ts", "level"], ["ts"]))
+    periods = starts.select("userId", "level", F.col("ts").alias("_from"),
+                            F.col("next_ts").alias("_to"))
     return periods.select(user_int().alias("userid"), "level",
                           lake_start_time("_from").alias("valid_from"),
                           lake_start_time("_to").alias("valid_to"),
