@@ -128,34 +128,33 @@ SUMMARY_SCHEMA = T.StructType([
 STATE_SCHEMA = T.StructType([
     T.StructField("started", T.LongType()),
     T.StructField("ended", T.LongType()),
+    T.StructField("records", T.LongType()),
     T.StructField("plays", T.LongType()),
     T.StructField("listen_seconds", T.DoubleType()),
     T.StructField("logged_out", T.BooleanType()),
     T.StructField("version", T.LongType()),
-    T.StructField("digests", T.ArrayType(T.StringType())),
     T.StructField("songs", T.ArrayType(T.StringType())),
 ])
 
 
 def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new records of one session into its state; emit the session's new summary.
+    """Fold new distinct records of one session into its state; emit the new summary.
 
-    A record already seen (same digest over all its columns) changes nothing,
-    so replayed and re-delivered records count once, as in the batch summary.
+    Records arrive here already de-duplicated (one copy per distinct record,
+    across all batches), so the state keeps only counts, times and the set of
+    distinct (song, artist) pairs played.
     """
     if state.exists:
-        started, ended, plays, seconds, logged_out, version, digests, songs = state.get
-        digests, songs = set(digests), set(songs)
+        started, ended, records, plays, seconds, logged_out, version, songs = state.get
+        songs = set(songs)
     else:
         started = ended = None
-        plays, seconds, logged_out, version, digests, songs = 0, 0.0, False, 0, set(), set()
+        records, plays, seconds, logged_out, version, songs = 0, 0, 0.0, False, 0, set()
     changed = False
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            if row.digest in digests:
-                continue
-            digests.add(row.digest)
             changed = True
+            records += 1
             started = row.ts if started is None else min(started, row.ts)
             ended = row.ts if ended is None else max(ended, row.ts)
             if row.page == PLAY_PAGE:
@@ -168,11 +167,11 @@ def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     if not changed:
         return
     version += 1
-    state.update((started, ended, plays, seconds, logged_out, version, sorted(digests), sorted(songs)))
+    state.update((started, ended, records, plays, seconds, logged_out, version, sorted(songs)))
     user_id, session_id = key
     yield pd.DataFrame([{
         "userid": int(str(user_id).strip()), "sessionid": int(session_id), "started": started,
-        "ended": ended, "records": len(digests), "plays": plays, "songs": len(songs),
+        "ended": ended, "records": records, "plays": plays, "songs": len(songs),
         "listen_seconds": seconds, "logged_out": logged_out, "version": version}])
 
 
@@ -183,6 +182,9 @@ def session_updates(records: DataFrame) -> DataFrame:
     rows = rows.select("userId", "sessionId", "ts", "page", "length",
                        F.to_json(F.struct("song", "artist"), {"ignoreNullFields": "false"}).alias("song_key"),
                        record_digest(["source_file", "file_time", *LOG_COLUMNS]).alias("digest"))
+    # Replayed and re-delivered copies are dropped first, keyed by their digest,
+    # so a very long session does not keep every record digest in its state.
+    rows = rows.dropDuplicates(["digest"])
     return rows.groupBy("userId", "sessionId").applyInPandasWithState(
         _update_session, SUMMARY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
