@@ -16,10 +16,11 @@ from encore.functions.keys import play_id, play_key_text
 from encore.functions.time import warehouse_start_time
 from encore.operators import quality, star
 from encore.operators.plays import filter_plays
+from encore.schemas import SPECS as STAR_SPECS
 from encore.schemas import STAR_TABLES
-from encore.session import scratch_folder, use_utc
+from encore.session import discard, materialize, scratch_folder, use_utc
 from encore.plans import ingest
-from encore.sources import catalog, landing, tables
+from encore.sources import catalog, json_files, landing, tables
 
 # ---------------------------------------------------------------------------
 # Building the star from the input tables
@@ -324,6 +325,30 @@ def run_warehouse_staged(spark: SparkSession, staged_songs_in: DataFrame,
     return star_report(spark, database, fail_on_empty)
 
 
+def run_warehouse_from_files(spark: SparkSession, input_root: str, database: str,
+                             log_paths: list[str] | None = None,
+                             location: str | None = None) -> DataFrame:
+    """One warehouse run over landed JSON files under ``input_root``.
+
+    Song files (any depth under ``song_data``) are staged by key name; log
+    files (under ``log_data``) with ``log_paths``, one JSON path per staging
+    column, by default the keys as the app spells them.  Like a bulk load, the
+    run fails on the first bad line instead of skipping it.
+    """
+    root = input_root.rstrip("/")
+    songs = landing.check_lines(json_files.read_lines(spark, f"{root}/song_data"),
+                                ingest.STAGING_SONGS, landing.key_paths(ingest.STAGING_SONGS.names))
+    events = landing.check_lines(json_files.read_lines(spark, f"{root}/log_data"),
+                                 ingest.STAGING_EVENTS, log_paths or landing.log_key_paths())
+    bad = (songs.select("path", "reason").unionByName(events.select("path", "reason"))
+           .where(F.col("reason").isNotNull()).limit(5).collect())
+    if bad:
+        raise quality.DataQualityError("bad landed lines: " + "; ".join(
+            f"{r['path']} {r['reason']}" for r in bad))
+    return run_warehouse_staged(spark, landing.staged(songs, ingest.STAGING_SONGS),
+                                landing.staged(events, ingest.STAGING_EVENTS), database, location)
+
+
 def star_report(spark: SparkSession, database: str, fail_on_empty: bool = True) -> DataFrame:
     """Per star table: rows, key values occurring more than once, and rows > 0."""
     parts = []
@@ -490,9 +515,10 @@ def run_hourly_load(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame,
     """One scheduled run: stage the log files that landed in ``[hour_start, +1 hour)`` and
     append their plays whose id is not stored yet.  Returns the plays added.
 
-    The staging table is replaced with the window's valid lines; the fact
-    batch is validated and materialized before the append, so a failed run
-    changes nothing and a rerun of the same hour adds nothing.
+    Everything is computed and validated before any table changes: the lines'
+    verdicts and the fact batch are materialized first, then staging_events and
+    its quarantine are replaced and the batch appended.  A run that fails on
+    data changes nothing, and a rerun of the same hour adds nothing.
     """
     use_utc(spark)
     start = F.lit(hour_start).cast("timestamp")
@@ -500,11 +526,18 @@ def run_hourly_load(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame,
                          & (F.col("file_time") < start + F.expr("INTERVAL 1 HOUR")))
     checked = ingest.checked_events(landing.under(window, landing.LOG_PREFIX),
                                     ingest.event_paths("paths", jsonpaths))
-    ingest.stage_landed(spark, checked, ingest.STAGING_EVENTS, database)
-    staged_events = spark.table(catalog.qualified(database, "staging_events"))
+    verdicts, verdict_folder = materialize(checked, "hourly-verdicts")
+    staged_events = landing.staged(verdicts, ingest.STAGING_EVENTS)
     staged_songs = spark.table(catalog.qualified(database, "staging_songs"))
-    return catalog.load_new_facts(spark, star.warehouse_songplays(staged_events, staged_songs),
-                                  database)
+    stored = spark.table(catalog.qualified(database, "songplays")).select("playid").distinct()
+    fact = star.warehouse_songplays(staged_events, staged_songs)
+    fresh = fact.join(stored, "playid", "left_anti").select(*fact.columns)
+    batch, rows, batch_folder = catalog.validated_batch(fresh, STAR_SPECS["songplays"])
+    ingest.stage_landed(spark, verdicts, ingest.STAGING_EVENTS, database)
+    batch.write.insertInto(catalog.qualified(database, "songplays"), overwrite=False)
+    discard(spark, batch_folder)
+    discard(spark, verdict_folder)
+    return rows
 
 
 def hourly_replay(stored_fact: DataFrame, staged_songs: DataFrame, lines: DataFrame,

@@ -141,3 +141,35 @@ def test_stored_tables_gate(spark):
                           ).write.insertInto(catalog.qualified(database, "users"))
     rows = catalog.check_stored_not_empty(spark, database, ["users"])
     assert rows[0]["observed"] == 1 and rows[0]["passed"]
+
+
+def test_warehouse_from_json_folders(spark, tmp_path):
+    root = str(tmp_path / "in")
+    _write_lines(f"{root}/song_data/A/B/C/TR1.json", [SONG])
+    _write_lines(f"{root}/log_data/2018/11/2018-11-11-events.json",
+                 [_log(1541903636796), _log(1541903636796), _log(1541903640000, page="Home")])
+    location = scratch_folder(spark, "wh-files")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    report = {r["table_name"]: r["row_count"] for r in
+              warehouse.run_warehouse_from_files(spark, root, database, location=location).collect()}
+    assert report == {"songplays": 2, "users": 1, "songs": 1, "artists": 1, "time": 2}
+    with open(f"{root}/log_data/2018/11/2018-11-12-events.json", "w") as fh:
+        fh.write('{"page": "NextSong", "sessionId": "abc"}\n')
+    with pytest.raises(DataQualityError, match="bad_type"):
+        warehouse.run_warehouse_from_files(spark, root, database)
+
+
+def test_month_refresh_leaves_other_partitions_untouched(spark, tmp_path):
+    songs = star.lake_songs(_songs(spark))
+    events = _events(spark, [_log(1541903636796), _log(1546300799999, 8)])  # Nov and Dec 2018
+    path = str(tmp_path / "songplays.parquet")
+    schema, parts = lake.LAKE_DATASETS["songplays"]
+    lake.write_dataset(star.lake_songplays(events, songs).select(*schema.names), path, parts)
+    november = tmp_path / "songplays.parquet" / "year=2018" / "month=11"
+    before = {f.name: f.stat().st_mtime_ns for f in november.iterdir()}
+    late = _events(spark, [_log(1546300000000, 9)])  # a late December play
+    months = lake.refresh_months(spark, events, late, songs, path)
+    assert [(r["year"], r["month"]) for r in months.collect()] == [(2018, 12)]
+    assert {f.name: f.stat().st_mtime_ns for f in november.iterdir()} == before
+    stored = lake.read_dataset(spark, path, schema)
+    assert stored.count() == 3
