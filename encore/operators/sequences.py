@@ -146,3 +146,23 @@ def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str]
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_next.{c}"))
     return out.drop("_rn", "_lead", "_cnt", "_edge", "_next")
+
+
+def running_sum(df: DataFrame, keys: list[str], ts: str, value: str, out: str,
+                bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Sum of ``value`` over the key's rows with ``ts`` up to and including this row's ``ts``.
+
+    Rows with equal ``ts`` get the same sum (a range frame), so the result
+    does not depend on how ties are ordered.
+    """
+    d = _ensure_bucket(df, keys, ts, bucket_ms)
+    upto = (Window.partitionBy(*keys, BUCKET).orderBy(ts)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_in", F.sum(value).over(upto)).withColumn(
+        "_btotal", F.sum(value).over(Window.partitionBy(*keys, BUCKET)))
+    per_bucket = d.select(*keys, BUCKET, "_btotal").dropDuplicates([*keys, BUCKET])
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, BUCKET, F.coalesce(F.sum("_btotal").over(before), F.lit(0))
+                                .alias("_before"))
+    joined = _join_back(d, carried, [*keys, BUCKET], False)
+    return joined.withColumn(out, F.col("_in") + F.col("_before")).drop("_in", "_btotal", "_before")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from encore.functions.casting import has_text
 from encore.functions.time import lake_start_time
 from encore.operators.plays import clean_plays, user_int
-from encore.operators.sequences import (bucketed, drop_bucket, running_count, running_max,
-                                        with_next, with_previous)
+from encore.operators.sequences import (bucketed, drop_bucket, running_sum, with_next,
+                                        with_previous)
 from encore.sources import tables
 
 SESSION_GAP_MS = 1_800_000  # thirty minutes of silence ends a listening session
@@ -27,17 +27,14 @@ def sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS
     p = bucketed(plays, ["userId"], distinct=True).select("userId", "ts", "_bkt")
     p = with_previous(p, ["userId"], ["ts"], ["ts"])
     starts = p.withColumn("_start", F.when(
-        ~F.col("prev_present") | ((F.col("ts") - F.col("prev_ts")) > gap_ms), F.col("ts")))
-    tagged = drop_bucket(running_max(starts, ["userId"], ["ts"], "_start", "session_start"))
-    sessions = tagged.groupBy("userId", "session_start").agg(
+        ~F.col("prev_present") | ((F.col("ts") - F.col("prev_ts")) > gap_ms), 1).otherwise(0))
+    # A play's session number is the count of session starts up to it.
+    numbered = drop_bucket(running_sum(starts, ["userId"], "ts", "_start", "session_number"))
+    sessions = numbered.groupBy("userId", "session_number").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("plays"))
-    # Number a user's sessions with the bucketed running count as well: a user
-    # can have as many sessions as plays (one play every half hour and more).
-    numbered = drop_bucket(running_count(sessions.withColumnRenamed("_first", "ts"), ["userId"],
-                                         ["ts"], "session_number"))
-    return numbered.select(user_int().alias("userid"),
+    return sessions.select(user_int().alias("userid"),
                            F.col("session_number").cast("int").alias("session_number"),
-                           lake_start_time("ts").alias("started"),
+                           lake_start_time("_first").alias("started"),
                            lake_start_time("_last").alias("ended"), "plays")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.operators.sequences import (drop_bucket, running_count, running_max, with_next,
-                                        with_previous)
+from encore.operators.sequences import (drop_bucket, running_count, running_max, running_sum,
+                                        with_next, with_previous)
 from encore.plans import ingest, warehouse
 from encore.schemas import LANDING_LINES_SCHEMA, LISTEN_EVENTS_SCHEMA, SONG_RECORDS_SCHEMA
 from encore.session import scratch_folder
@@ -55,6 +55,16 @@ def test_running_count_and_next_do_not_depend_on_bucket_width(spark):
         assert spark_rows(got.select("user", "ts", "song", "n", F.col("next_song").alias("nx"))) == want
 
 
+def test_running_sum_gives_ties_one_value_whatever_the_bucket(spark):
+    df = _plays(spark).withColumn("one", F.lit(1))
+    whole = (Window.partitionBy("user").orderBy("ts")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    want = spark_rows(df.select("user", "ts", "song", F.sum("one").over(whole).alias("s")))
+    for width in (1_000, 3_600_000, 10**12):
+        got = drop_bucket(running_sum(df, ["user"], "ts", "one", "s", bucket_ms=width))
+        assert spark_rows(got.select("user", "ts", "song", "s")) == want
+
+
 def _log_line(session, ts, song="Blue", user="5"):
     return ('{"artist":"Ana","auth":"Logged In","firstName":"F","gender":"F","itemInSession":1,'
             '"lastName":"L","length":200.4,"level":"free","location":"Oslo, NO","method":"PUT",'
