@@ -29,8 +29,8 @@ from encore.sources import catalog, json_files, landing, tables
 
 def staged_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(staging_events, staging_songs) as the inputs conformed to declared types."""
-    return (star.stage_events(tables.listen_events(spark, root)),
-            star.stage_songs(tables.song_records(spark, root)))
+    return (star.stage_events(tables.listen_events(spark, root, spread=True)),
+            star.stage_songs(tables.song_records(spark, root, spread=True)))
 
 
 def build_star(staged_events: DataFrame, staged_songs: DataFrame,
@@ -379,8 +379,8 @@ def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     location = scratch_folder(spark, "warehouse")
     database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    return run_warehouse(spark, tables.song_records(spark, root),
-                         tables.listen_events(spark, root), database, location)
+    return run_warehouse(spark, tables.song_records(spark, root, spread=True),
+                         tables.listen_events(spark, root, spread=True), database, location)
 
 
 def _dupes_sql(name: str, key: str | None) -> str:
@@ -473,7 +473,8 @@ def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     location = scratch_folder(spark, "warehouse-rerun")
     database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    songs, events = tables.song_records(spark, root), tables.listen_events(spark, root)
+    songs = tables.song_records(spark, root, spread=True)
+    events = tables.listen_events(spark, root, spread=True)
     run_warehouse(spark, songs, events, database, location)
     before = catalog.table_counts(spark, database, STAR_NAMES).collect()
     new_songs, new_events = landed_staging(spark, tables.landing_lines(spark, root),
