@@ -173,3 +173,15 @@ def test_month_refresh_leaves_other_partitions_untouched(spark, tmp_path):
     assert {f.name: f.stat().st_mtime_ns for f in november.iterdir()} == before
     stored = lake.read_dataset(spark, path, schema)
     assert stored.count() == 3
+
+
+def test_json_folders_read_alike_with_or_without_inference(spark, tmp_path):
+    from encore.sources.json_files import read_log_files
+    root = str(tmp_path)
+    _write_lines(f"{root}/song_data/A/B/C/TR1.json", [SONG, dict(SONG, song_id="S9", year=0)])
+    _write_lines(f"{root}/log_data/2018/11/2018-11-11-events.json", [_log(1541903636796)])
+    declared = read_song_files(spark, root)
+    inferred = read_song_files(spark, root, infer=True)
+    assert declared.schema == inferred.schema
+    assert sorted(map(tuple, declared.collect())) == sorted(map(tuple, inferred.collect()))
+    assert read_log_files(spark, root, infer=True).first()["ts"] == 1541903636796
