@@ -638,3 +638,37 @@ b AS (SELECT artist_id, count(DISTINCT song_id) AS songs,
 SELECT b.artist_id, nm.name, lc.location, co.lat AS latitude, co.lon AS longitude, b.songs, b.locations
 FROM b LEFT JOIN nm USING (artist_id) LEFT JOIN lc USING (artist_id) LEFT JOIN co USING (artist_id)
 """
+
+
+def session_end_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per UTC day of their last record, by how they ended: 'logout' when a last
+    record is a Logout page, else 'error' when one is an Error page, else 'idle'.
+
+    One aggregation per session: the maximum of (ts, is Logout, is Error) picks
+    the last record and, among records sharing that time, a logout first.
+    """
+    rows = _events(spark, root).where(F.col("sessionId").isNotNull() & F.col("ts").isNotNull()
+                                      & has_text("userId")).distinct()
+    last = rows.groupBy("userId", "sessionId").agg(F.max(F.struct(
+        F.col("ts").alias("ts"),
+        F.coalesce(F.col("page") == "Logout", F.lit(False)).alias("logout"),
+        F.coalesce(F.col("page") == "Error", F.lit(False)).alias("error"))).alias("last"))
+    reason = (F.when(F.col("last.logout"), "logout").when(F.col("last.error"), "error")
+              .otherwise("idle"))
+    return last.groupBy(F.to_date(lake_start_time("last.ts")).alias("end_date"),
+                        reason.alias("end_reason")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+SESSION_END_REASONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM listen_events
+           WHERE sessionId IS NOT NULL AND ts IS NOT NULL AND {_HAS_TEXT.format(c='userId')}),
+s AS (SELECT userId, sessionId, max(ts) AS last_ts FROM r GROUP BY 1, 2),
+e AS (SELECT s.userId, s.sessionId, s.last_ts, bool_or(r.page = 'Logout') AS lo,
+             bool_or(r.page = 'Error') AS er
+      FROM s JOIN r ON r.userId = s.userId AND r.sessionId = s.sessionId AND r.ts = s.last_ts
+      GROUP BY 1, 2, 3)
+SELECT CAST(epoch_ms(last_ts) AS DATE) AS end_date,
+       CASE WHEN lo THEN 'logout' WHEN er THEN 'error' ELSE 'idle' END AS end_reason,
+       count(*) AS sessions
+FROM e GROUP BY 1, 2
+"""

@@ -60,6 +60,7 @@ PAIRS = [
     (reports.replayed_event_report, reports.REPLAYED_EVENT_REPORT_SQL),
     (reports.catalogue_duplicate_report, reports.CATALOGUE_DUPLICATE_REPORT_SQL),
     (reports.artists_canonical, reports.ARTISTS_CANONICAL_SQL),
+    (reports.session_end_reasons, reports.SESSION_END_REASONS_SQL),
     (journeys.sessions_by_gap, journeys.SESSIONS_BY_GAP_SQL),
     (journeys.level_changes, journeys.LEVEL_CHANGES_SQL),
     (journeys.users_level_history, journeys.USERS_LEVEL_HISTORY_SQL),
