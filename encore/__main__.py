@@ -37,7 +37,8 @@ REPORTS = {
         reports.late_event_report, reports.replayed_event_report,
         reports.catalogue_duplicate_report, reports.artists_canonical,
         reports.daily_active_users_approx, reports.artist_listeners_approx,
-        reports.song_play_quantiles_approx, reports.session_length_quantiles_approx, reports.session_end_reasons,
+        reports.song_play_quantiles_approx, reports.session_length_quantiles_approx,
+        reports.session_end_reasons,
         journeys.sessions_by_gap, journeys.level_changes, journeys.users_level_history,
         journeys.next_song_transitions, matching.song_match_rate, matching.profile_match_diff,
         matching.plays_matched_normalized, matching.unmatched_song_titles,
