@@ -29,8 +29,8 @@ from encore.sources import catalog, json_files, landing, tables
 
 def staged_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(staging_events, staging_songs) as the inputs conformed to declared types."""
-    return (star.stage_events(tables.listen_events(spark, root, spread=True)),
-            star.stage_songs(tables.song_records(spark, root, spread=True)))
+    return (star.stage_events(tables.listen_events(spark, root)),
+            star.stage_songs(tables.song_records(spark, root)))
 
 
 def build_star(staged_events: DataFrame, staged_songs: DataFrame,
@@ -117,7 +117,10 @@ FROM (SELECT DISTINCT start_time FROM ({WAREHOUSE_SONGPLAYS_SQL}) WHERE start_ti
 
 def conform_staging_types(spark: SparkSession, root: str) -> DataFrame:
     """Log records given staging names and types by position; bad values fail the job."""
-    return star.stage_events(tables.listen_events(spark, root))
+    staged = star.stage_events(tables.listen_events(spark, root))
+    # True for every row, but it needs all columns: a reader of some of them, or of the
+    # number of rows alone, meets the bad values too.
+    return staged.where(F.xxhash64(*staged.columns) >= F.lit(-(1 << 63)))
 
 
 CONFORM_STAGING_TYPES_SQL = STAGED_EVENTS_SQL
@@ -379,8 +382,8 @@ def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     location = scratch_folder(spark, "warehouse")
     database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    return run_warehouse(spark, tables.song_records(spark, root, spread=True),
-                         tables.listen_events(spark, root, spread=True), database, location)
+    return run_warehouse(spark, tables.song_records(spark, root),
+                         tables.listen_events(spark, root), database, location)
 
 
 def _dupes_sql(name: str, key: str | None) -> str:
@@ -473,8 +476,8 @@ def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     location = scratch_folder(spark, "warehouse-rerun")
     database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    songs = tables.song_records(spark, root, spread=True)
-    events = tables.listen_events(spark, root, spread=True)
+    songs = tables.song_records(spark, root)
+    events = tables.listen_events(spark, root)
     run_warehouse(spark, songs, events, database, location)
     before = catalog.table_counts(spark, database, STAR_NAMES).collect()
     new_songs, new_events = landed_staging(spark, tables.landing_lines(spark, root),

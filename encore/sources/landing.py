@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,22 @@ def path_list(jsonpaths: DataFrame, expected: int) -> list[str]:
     return [r["path"] for r in rows]
 
 
+# Text that loads as a number: digits, not "2e2"; large JSON numbers read back as 1.0E20.
+PLAIN_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?\s*$"
+NUMBER_TYPES = ("int", "integer", "bigint", "smallint", "double", "float", "decimal")
+
+
+def json_object(line: str) -> Column:
+    """The line as a VARIANT if it is exactly one JSON object, else NULL.
+
+    The parser stops after the first value.  Two wrappings tell what follows it: a list
+    admits more values but no more keys, an object more keys but no more values.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"line":'), F.col(line), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    return F.when(F.col(line).rlike(r"^[ \t\r\n]*\{") & inside.isNotNull() & listed.isNotNull(), F.try_parse_json(line))
+
+
 def check_lines(lines: DataFrame, spec: TableSpec, paths: list[str],
                 keep_variant: bool = False) -> DataFrame:
     """Every line with ``blank``, ``reason`` (NULL when it stages) and the typed columns.
@@ -76,15 +92,16 @@ def check_lines(lines: DataFrame, spec: TableSpec, paths: list[str],
     """
     if len(paths) != len(spec.columns):
         raise ValueError(f"{spec.name} takes {len(spec.columns)} paths, got {len(paths)}")
-    v = F.try_parse_json("line")
     d = lines.select("path", "line_no", "file_time", "line",
-                     (~has_text("line")).alias("blank"), v.alias("_v"))
-    is_object = F.col("_v").isNotNull() & F.ltrim("line").startswith("{")
+                     (~has_text("line")).alias("blank"), json_object("line").alias("_v"))
+    is_object = F.col("_v").isNotNull()
     values, oks, longs = [], [], []
     for col, path in zip(spec.columns, paths):
         raw = F.variant_get("_v", path, "string")
         value, ok = cast_check(raw, T.StringType(), col.sql_type)
         values.append(value.alias(col.name))
+        if col.sql_type.split("(")[0] in NUMBER_TYPES:
+            ok = ok & (~has_text(raw) | raw.rlike(PLAIN_NUMBER))
         oks.append(ok)
         if col.max_length:
             longs.append(F.coalesce(F.length(raw) > col.max_length, F.lit(False)))
@@ -110,9 +127,7 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 def raw_text_values(lines: DataFrame, spec: TableSpec, paths: list[str]) -> DataFrame:
     """Raw text of each text column for lines that are JSON objects (before any rejection)."""
-    v = F.try_parse_json("line")
-    d = lines.select(v.alias("_v"), F.ltrim("line").startswith("{").alias("_brace"))
-    d = d.where(F.col("_v").isNotNull() & F.col("_brace"))
+    d = lines.select(json_object("line").alias("_v")).where(F.col("_v").isNotNull())
     cols = [F.variant_get("_v", p, "string").alias(c.name)
             for c, p in zip(spec.columns, paths) if c.max_length]
     return d.select(*cols)
@@ -120,8 +135,13 @@ def raw_text_values(lines: DataFrame, spec: TableSpec, paths: list[str]) -> Data
 
 def _scan(lines: DataFrame, layout: str, schema: T.StructType) -> DataFrame:
     picked = lines.where(F.col("path").rlike(layout) & has_text("line"))
-    parsed = picked.select("path", "line_no", F.from_json(
-        "line", schema, {"mode": "FAILFAST"}).alias("r"))
+    value = json_object("line")
+    kinds = [F.schema_of_variant(F.variant_get(value, f"$['{f.name}']", "variant"))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    as_text = reduce(lambda a, b: a & b, [F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)) for kind in kinds])
+    record = F.from_json("line", schema, {"mode": "FAILFAST"})
+    parsed = picked.select("path", "line_no", F.when(value.isNotNull() & as_text, record).otherwise(
+        F.raise_error(F.concat(F.lit("not one JSON object of the expected types: "), "line"))).alias("r"))
     # A filter on the parsed record keeps the parse in every plan, even one that
     # only counts rows, so a bad line always fails the read.
     parsed = parsed.where(F.col("r").isNotNull())

@@ -13,37 +13,29 @@ from encore.schemas import INPUT_SCHEMAS
 from encore.session import use_utc
 
 
-def read_input(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table, read with its declared schema (no inference pass).
-
-    ``spread`` is for jobs whose first stage does heavy work per row (typed
-    casts, JSON parsing): a table stored as very few row groups scans in very
-    few tasks, so when the scan has fewer partitions than the session's
-    parallelism the rows are spread round-robin first.  Filters and column
-    pruning still reach the scan; large inputs, whose scans already split into
-    many tasks, are read as they are.
-    """
+def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One input table, read with its declared schema (no inference pass)."""
     use_utc(spark)
     schema = INPUT_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            df = df.repartition(parallelism)
-    return df
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def song_records(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
-    return read_input(spark, root, "song_records", spread)
+def song_records(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "song_records")
 
 
-def listen_events(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
-    return read_input(spark, root, "listen_events", spread)
+def listen_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "listen_events")
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw landed lines; always spread, as every use parses each line as JSON."""
-    return read_input(spark, root, "landing_lines", spread=True)
+    """Raw landed lines, dealt evenly over the shuffle partitions.
+
+    Every use parses each line as JSON, and a batch often lands as a few files that
+    cannot be split.
+    """
+    lines = read_input(spark, root, "landing_lines")
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def log_jsonpaths(spark: SparkSession, root: str) -> DataFrame:
