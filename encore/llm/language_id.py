@@ -46,6 +46,14 @@ def _histories(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[
     return symbols, before
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts and the sum of their counts."""
+    keys = np.concatenate([*(k for k, _ in parts), np.empty(0, np.int64)])
+    distinct, place = np.unique(keys, return_inverse=True)
+    times = np.concatenate([*(t for _, t in parts), np.empty(0, np.int64)])
+    return distinct, np.bincount(place, weights=times, minlength=len(distinct)).astype(np.int64)
+
+
 class ContextModels:
     """The frozen models of all languages: next context and code length by context and byte."""
 
@@ -53,15 +61,15 @@ class ContextModels:
         self.languages = sorted(texts)
         counts: list[list[tuple[np.ndarray, np.ndarray]]] = []
         for language in self.languages:
-            keys: list[list[np.ndarray]] = [[] for _ in range(ORDER + 1)]
+            seen: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER + 1)]
             for _, data, offsets in text_slices(pa.array(texts[language], pa.string())):
                 symbols, before = _histories(data, offsets)
                 context = np.zeros_like(symbols)
                 for order in range(ORDER + 1):
                     if order:
                         context = context + before[order - 1] * SYMBOLS**(order - 1)
-                    keys[order].append(context * SYMBOLS + symbols)
-            counts.append([np.unique(np.concatenate([*k, np.empty(0, np.int64)]), return_counts=True) for k in keys])
+                    seen[order].append(np.unique(context * SYMBOLS + symbols, return_counts=True))
+            counts.append([_added_up(parts) for parts in seen])
         self._build(counts)
 
     def _build(self, counts: list) -> None:
@@ -69,8 +77,7 @@ class ContextModels:
         state_of = {(0, 0): 0}
         lengths, parents = [0], [0]
         for order in range(1, ORDER + 1):
-            seen = np.concatenate([np.repeat(c[order][0] // SYMBOLS, c[order][1]) for c in counts])
-            contexts, times = np.unique(seen, return_counts=True)
+            contexts, times = _added_up([(c[order][0] // SYMBOLS, c[order][1]) for c in counts])
             for context in contexts[times >= LEAST_SEEN].tolist():
                 shorter = state_of.get((order - 1, context % SYMBOLS**(order - 1)))
                 if shorter is not None and (order - 1, context // SYMBOLS) in state_of:
