@@ -293,11 +293,16 @@ def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFram
     """Recompute the fact partitions of the months holding new plays and replace only those.
 
     Every log row of a touched month (stored and new) feeds the recomputation;
-    partitions of other months keep their files.  Returns the touched months.
+    partitions of other months keep their files.  The first and last touched month bound
+    the times read from the logs.  Returns the touched months.
     """
     use_utc(spark)
     months, _ = materialize(touched_months(new_records), "touched-months")
-    all_events = events.select(*LOG_COLUMNS).unionByName(new_records.select(*LOG_COLUMNS))
+    month_start = F.make_timestamp("year", "month", F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    first, end = months.agg(F.unix_millis(F.min(month_start)),
+                            F.unix_millis(F.max(month_start) + F.expr("INTERVAL 1 MONTH"))).first()
+    all_events = events.select(*LOG_COLUMNS).unionByName(new_records.select(*LOG_COLUMNS)).where(
+        (F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(end)))
     t = lake_start_time("ts")
     in_months = all_events.withColumn("year", F.year(t).cast("int")).withColumn(
         "month", F.month(t).cast("int")).join(months, ["year", "month"], "left_semi")

@@ -526,11 +526,18 @@ def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("userId", RSD).cast("double").alias("dau_estimate"))
 
 
+LISTENER_SKETCH_BITS = 13  # 2^13 registers: a standard error of about 1 %
+
+
 def artist_listeners_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct listeners per artist (trimmed, lower-cased)."""
+    """Estimated distinct listeners per artist (trimmed, lower-cased).
+
+    Most artists have few listeners, so each gets a sketch that starts as a short list.
+    """
     p = clean_plays(_events(spark, root), distinct=False, need_user=True, need_artist=True)
+    sketch = F.hll_sketch_agg("userId", LISTENER_SKETCH_BITS)
     return p.groupBy(strip_lower("artist").alias("artist")).agg(
-        F.approx_count_distinct("userId", RSD).cast("double").alias("listeners_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("listeners_estimate"))
 
 
 QUANTILE_ACCURACY = 20000  # percentile_approx relative rank error is 1 / accuracy

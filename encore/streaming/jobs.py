@@ -1,7 +1,7 @@
 """Streaming jobs: matched plays, distinct records, session summaries, hourly counts.
 
-Input: a folder where log files arrive, one JSON record per line, with the
-record's ``source_file`` and ``file_time`` and the eighteen log keys.
+Input: a folder where log files arrive at any depth (the app writes
+``log_data/<year>/<month>/*.json``), one JSON record per line with the eighteen log keys.
 """
 
 from __future__ import annotations
@@ -32,12 +32,21 @@ RECORD_SCHEMA = LISTEN_EVENTS_SCHEMA
 
 
 def read_records(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The arriving log records as a stream, with an explicit schema (no inference)."""
+    """The arriving log records as a stream, with an explicit schema (no inference).
+
+    Files are found in all folders below ``folder``.  ``source_file`` and ``file_time`` are
+    the path and modification time of the file, unless a record relayed from another store
+    names its own.
+    """
     use_utc(spark)
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("mode", "FAILFAST")
+    reader = (spark.readStream.schema(RECORD_SCHEMA).option("mode", "FAILFAST")
+              .option("recursiveFileLookup", "true"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.json(folder)
+    return reader.json(folder).select(
+        F.coalesce("source_file", "_metadata.file_path").alias("source_file"),
+        F.coalesce("file_time", "_metadata.file_modification_time").alias("file_time"),
+        *LOG_COLUMNS)
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -151,23 +160,23 @@ def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         started = ended = None
         records, plays, seconds, logged_out, version, songs = 0, 0, 0.0, False, 0, set()
     changed = False
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            changed = True
-            records += 1
-            started = row.ts if started is None else min(started, row.ts)
-            ended = row.ts if ended is None else max(ended, row.ts)
-            if row.page == PLAY_PAGE:
-                plays += 1
-                songs.add(row.song_key)
-                if row.length is not None and not pd.isna(row.length):
-                    seconds += float(row.length)
-            if row.page == "Logout":
-                logged_out = True
+    for rows in batches:
+        if rows.empty:
+            continue
+        changed = True
+        plays_in = rows[rows["page"] == PLAY_PAGE]
+        first, last = int(rows["ts"].min()), int(rows["ts"].max())
+        started = first if started is None else min(started, first)
+        ended = last if ended is None else max(ended, last)
+        records += len(rows)
+        plays += len(plays_in)
+        seconds += float(plays_in["length"].sum())
+        songs.update(plays_in["song_key"].unique())
+        logged_out = logged_out or bool((rows["page"] == "Logout").any())
     if not changed:
         return
     version += 1
-    state.update((started, ended, records, plays, seconds, logged_out, version, sorted(songs)))
+    state.update((started, ended, records, plays, seconds, logged_out, version, list(songs)))
     user_id, session_id = key
     yield pd.DataFrame([{
         "userid": int(str(user_id).strip()), "sessionid": int(session_id), "started": started,
@@ -216,8 +225,8 @@ def latest_sessions(spark: SparkSession, output: str) -> DataFrame:
 def hourly_plays(records: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Plays, paid plays and estimated listeners per event-time hour.
 
-    The watermark lets a window close ``lateness`` after the newest event
-    seen; records older than that are discarded, which bounds the state.
+    An hour's counts can change until ``lateness`` after the newest event seen; records
+    of hours before that are discarded, which bounds the state.
     """
     plays = records.where((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull()).withColumn(
         "event_time", lake_start_time("ts"))
@@ -234,6 +243,24 @@ def hourly_plays(records: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 def start_hourly_plays(spark: SparkSession, folder: str, output: str, checkpoint: str,
                        lateness: str = "1 day") -> StreamingQuery:
-    """Append each event-time hour's counts once the watermark has passed it."""
-    return _start(hourly_plays(read_records(spark, folder), lateness), output, checkpoint,
-                  "hourly_plays")
+    """Publish the counts of every hour that new records changed, open hours included.
+
+    Each batch appends its updated hours to ``output`` under the batch's number;
+    :func:`current_hours` reads the latest counts.  A batch repeated after a failure appends
+    the same rows again, which changes no count.
+    """
+    def publish(updated: DataFrame, batch: int) -> None:
+        updated.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(output)
+
+    prefer_rocksdb_state(spark)
+    return (hourly_plays(read_records(spark, folder), lateness).writeStream.outputMode("update")
+            .foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .queryName("hourly_plays").trigger(availableNow=True).start())
+
+
+def current_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The current counts of every hour: the latest update of each."""
+    counts = ["hour_end", "plays", "paid_plays", "listeners_estimate"]
+    latest = spark.read.parquet(output).groupBy("hour_start").agg(
+        F.max(F.struct("batch", *counts)).alias("h"))
+    return latest.select("hour_start", *[f"h.{c}" for c in counts])

@@ -49,3 +49,16 @@ def test_song_play_quantiles_are_actual_counts_within_rank_error(spark):
         hi = sum(c <= r["value"] for c in counts)
         assert r["value"] in counts
         assert lo - 0.005 * n <= r["q"] * n <= hi + 0.005 * n
+
+
+def test_session_length_quantiles_are_actual_values_within_rank_error(spark):
+    sessions = reports.session_summary(spark, _root()).select(
+        "plays", ((F.unix_millis("ended") - F.unix_millis("started")) / 1000.0).alias("duration_seconds")).collect()
+    estimates = reports.session_length_quantiles_approx(spark, _root()).collect()
+    assert {(r["metric"], r["q"]) for r in estimates} == {
+        (m, q) for m in ("plays", "duration_seconds") for q in (0.5, 0.9, 0.99)}
+    for r in estimates:
+        exact = [s[r["metric"]] for s in sessions]
+        assert r["value"] in exact
+        below, up_to = sum(v < r["value"] for v in exact), sum(v <= r["value"] for v in exact)
+        assert below - 0.005 * len(exact) <= r["q"] * len(exact) <= up_to + 0.005 * len(exact)
