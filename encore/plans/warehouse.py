@@ -458,20 +458,29 @@ LOAD_DIMENSION_APPEND_SQL = f"{_users_sql(_CUT_SQL)} UNION ALL {_users_sql(f'NOT
 STAR_NAMES = [s.name for s in STAR_TABLES]
 
 
-def landed_staging(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged songs, staged events) of the valid landed lines; invalid lines are left out."""
-    songs = landing.staged(ingest.checked_songs(lines), ingest.STAGING_SONGS)
-    events = landing.staged(ingest.checked_events(lines, ingest.event_paths("paths", jsonpaths)),
-                            ingest.STAGING_EVENTS)
-    return songs, events
+def landed_staging(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame,
+                   database: str) -> tuple[DataFrame, DataFrame]:
+    """(staged songs, staged events) of the valid landed lines.
+
+    Invalid lines go to the quarantine tables of ``database`` with their reasons.
+    """
+    staged = []
+    for spec, checked in [
+            (ingest.STAGING_SONGS, ingest.checked_songs(lines)),
+            (ingest.STAGING_EVENTS, ingest.checked_events(lines, ingest.event_paths("paths", jsonpaths)))]:
+        verdicts, _ = materialize(checked, f"verdicts-{spec.name}")
+        ingest.store_quarantine(spark, verdicts, spec, database)
+        staged.append(landing.staged(verdicts, spec))
+    return tuple(staged)
 
 
 def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     """A first run over the inputs, then a rerun whose staging also holds the landed files.
 
     The rerun replaces staging, appends only plays whose id is not stored yet
-    and rebuilds the dimensions.  Returns each star table's rows before and
-    after the rerun.
+    and rebuilds the dimensions.  Invalid landed lines are quarantined.  A new play
+    without a user id stops the rerun, as in any load of the fact.  Returns each star
+    table's rows before and after the rerun.
     """
     use_utc(spark)
     location = scratch_folder(spark, "warehouse-rerun")
@@ -481,7 +490,7 @@ def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     run_warehouse(spark, songs, events, database, location)
     before = catalog.table_counts(spark, database, STAR_NAMES).collect()
     new_songs, new_events = landed_staging(spark, tables.landing_lines(spark, root),
-                                           tables.log_jsonpaths(spark, root))
+                                           tables.log_jsonpaths(spark, root), database)
     run_warehouse_staged(spark, star.stage_songs(songs).unionByName(new_songs),
                          star.stage_events(events).unionByName(new_events), database)
     after = {r["table_name"]: r["rows"] for r in
@@ -552,7 +561,8 @@ def hourly_replay(stored_fact: DataFrame, staged_songs: DataFrame, lines: DataFr
     when its play id is neither stored before the first run nor carried by a
     play of an earlier hour; plays of one hour sharing a new id are all
     appended.  So per play id only the earliest landing hour counts, which is
-    an aggregation, not a loop over runs.
+    an aggregation, not a loop over runs.  New plays without a user id are counted too,
+    although :func:`run_hourly_load` refuses an hour that holds one.
     """
     logs = landing.under(lines, landing.LOG_PREFIX).withColumn(
         "_hour", F.date_trunc("hour", "file_time"))

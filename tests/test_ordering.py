@@ -3,12 +3,14 @@ one-pass hourly replay equals running the hourly loads one hour after another.""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.operators.sequences import (drop_bucket, running_count, running_max, running_sum,
                                         with_next, with_previous)
+from encore.operators.quality import DataQualityError
 from encore.plans import ingest, warehouse
 from encore.schemas import LANDING_LINES_SCHEMA, LISTEN_EVENTS_SCHEMA, SONG_RECORDS_SCHEMA
 from encore.session import scratch_folder
@@ -117,3 +119,29 @@ def test_hourly_replay_equals_hour_by_hour_runs(spark):
     assert replay[at(1, 0)] == (1, 3, 1, 2)
     assert replay[at(2, 0)][3] == 1 and replay[at(3, 0)][3] == 0
     assert ingest.quarantine(lines).count() == 1
+
+
+def test_reruns_quarantine_bad_lines_and_refuse_plays_without_a_user(spark):
+    # Made-up landed lines: a good play, a bad line, and a play whose user id is blank.
+    when = dt.datetime(2020, 3, 2, 1, 5)
+    good, bad, nobody = _log_line(1, 1583020000000), '{"sessionId": "abc"}', _log_line(2, 1583020100000, user="")
+    paths = spark.createDataFrame(
+        [(i + 1, f"$['{k}']") for i, k in enumerate(LISTEN_EVENTS_SCHEMA.names[2:])],
+        "position bigint, path string")
+    location = scratch_folder(spark, "rerun-test")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    catalog.create_tables(spark, database, location)
+
+    def stage(*texts):
+        lines = [("log_data/2020/03/a.json", i, t, when) for i, t in enumerate(texts)]
+        return warehouse.landed_staging(spark, spark.createDataFrame(lines, LANDING_LINES_SCHEMA), paths, database)
+
+    songs, events = stage(good, bad)
+    warehouse.run_warehouse_staged(spark, songs, events, database, fail_on_empty=False)
+    rejected = spark.table(f"{database}.staging_events_quarantine").collect()
+    assert [(r["line_no"], r["reason"]) for r in rejected] == [(1, "bad_type")]
+
+    songs, events = stage(good, nobody)
+    with pytest.raises(DataQualityError, match="userid not_null=1"):
+        warehouse.run_warehouse_staged(spark, songs, events, database, fail_on_empty=False)
+    assert spark.table(f"{database}.songplays").count() == 1
