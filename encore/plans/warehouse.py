@@ -297,21 +297,25 @@ def _fresh_database(spark: SparkSession, purpose: str) -> str:
 
 
 def run_warehouse(spark: SparkSession, songs: DataFrame, events: DataFrame,
-                  database: str, location: str | None = None,
-                  fail_on_empty: bool = True) -> DataFrame:
+                  database: str, location: str | None = None, fail_on_empty: bool = True,
+                  fail_on_duplicates: bool = False, distinct_time: bool = False) -> DataFrame:
     """One warehouse run over catalogue and log records; returns the star report.
 
     Order: create tables, replace both staging tables, append new facts,
     replace the four dimensions, check.  Every write is validated first, so a
     bad value or a NULL in a required column stops the run before that write.
+    ``fail_on_duplicates`` raises when a stored key occurs more than once (after all
+    tables are written, so they can be looked at); ``distinct_time`` stores one row per
+    time instead of one per play.
     """
     return run_warehouse_staged(spark, star.stage_songs(songs), star.stage_events(events),
-                                database, location, fail_on_empty)
+                                database, location, fail_on_empty, fail_on_duplicates, distinct_time)
 
 
 def run_warehouse_staged(spark: SparkSession, staged_songs_in: DataFrame,
                          staged_events_in: DataFrame, database: str,
-                         location: str | None = None, fail_on_empty: bool = True) -> DataFrame:
+                         location: str | None = None, fail_on_empty: bool = True,
+                         fail_on_duplicates: bool = False, distinct_time: bool = False) -> DataFrame:
     """A warehouse run whose inputs are already in the staging tables' shape and types."""
     use_utc(spark)
     catalog.create_tables(spark, database, location)
@@ -324,8 +328,8 @@ def run_warehouse_staged(spark: SparkSession, staged_songs_in: DataFrame,
     catalog.load_replace(spark, star.warehouse_users(staged_events), database, "users")
     catalog.load_replace(spark, star.warehouse_songs(staged_songs), database, "songs")
     catalog.load_replace(spark, star.warehouse_artists(staged_songs), database, "artists")
-    catalog.load_replace(spark, star.warehouse_time(stored_fact), database, "time")
-    return star_report(spark, database, fail_on_empty)
+    catalog.load_replace(spark, star.warehouse_time(stored_fact, distinct=distinct_time), database, "time")
+    return star_report(spark, database, fail_on_empty, fail_on_duplicates)
 
 
 def run_warehouse_from_files(spark: SparkSession, input_root: str, database: str,
@@ -352,7 +356,8 @@ def run_warehouse_from_files(spark: SparkSession, input_root: str, database: str
                                 landing.staged(events, ingest.STAGING_EVENTS), database, location)
 
 
-def star_report(spark: SparkSession, database: str, fail_on_empty: bool = True) -> DataFrame:
+def star_report(spark: SparkSession, database: str, fail_on_empty: bool = True,
+                fail_on_duplicates: bool = False) -> DataFrame:
     """Per star table: rows, key values occurring more than once, and rows > 0."""
     parts = []
     for spec in STAR_TABLES:
@@ -374,6 +379,9 @@ def star_report(spark: SparkSession, database: str, fail_on_empty: bool = True)
     if fail_on_empty and any(not r["passed"] for r in rows):
         raise quality.DataQualityError(
             "empty star tables: " + ", ".join(r["table_name"] for r in rows if not r["passed"]))
+    repeated = [f"{r['table_name']}={r['duplicate_keys']}" for r in rows if r["duplicate_keys"]]
+    if fail_on_duplicates and repeated:
+        raise quality.DataQualityError("keys stored more than once: " + ", ".join(repeated))
     return report
 
 

@@ -145,3 +145,22 @@ def test_reruns_quarantine_bad_lines_and_refuse_plays_without_a_user(spark):
     with pytest.raises(DataQualityError, match="userid not_null=1"):
         warehouse.run_warehouse_staged(spark, songs, events, database, fail_on_empty=False)
     assert spark.table(f"{database}.songplays").count() == 1
+
+
+def test_runs_can_store_distinct_times_and_stop_on_repeated_keys(spark):
+    # Made-up log: one play recorded twice.
+    when = dt.datetime(2020, 3, 2, 1, 5)
+    lines = [("log_data/2020/03/a.json", i, _log_line(1, 1583020000000), when) for i in range(2)]
+    paths = spark.createDataFrame(
+        [(i + 1, f"$['{k}']") for i, k in enumerate(LISTEN_EVENTS_SCHEMA.names[2:])],
+        "position bigint, path string")
+    location = scratch_folder(spark, "options-test")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    catalog.create_tables(spark, database, location)
+    songs, events = warehouse.landed_staging(
+        spark, spark.createDataFrame(lines, LANDING_LINES_SCHEMA), paths, database)
+    with pytest.raises(DataQualityError, match="songplays=1"):
+        warehouse.run_warehouse_staged(spark, songs, events, database, fail_on_empty=False,
+                                       fail_on_duplicates=True, distinct_time=True)
+    assert spark.table(f"{database}.songplays").count() == 2
+    assert spark.table(f"{database}.time").count() == 1
