@@ -12,8 +12,10 @@ their *prefix* n-grams: the rarest ``n - ceil(percent * n / 100) + 1`` of each.
 4. Each placement filters its group pairs by size and shared prefix, expands
    the pairs left and verifies the members on their full sets.  Only one link
    per document leaves it, so a large group of copies never becomes a list of
-   pairs.  Placements beyond ``PLACE_DOCS`` documents are cut into pieces, and
-   each pair of pieces is its own task.
+   pairs.  Placements beyond ``PLACE_DOCS`` documents are cut into pieces.  The
+   first piece meets every other; whoever it thereby joins to its largest crowd
+   needs no more comparing within that crowd, so only the documents left over
+   meet all pieces.  A large group of copies costs work in line with its size.
 5. Linked documents are joined into components.
 """
 
@@ -177,29 +179,60 @@ def _component_ids(measured: DataFrame, percent: int) -> DataFrame:
     pieces = sized.groupBy("place").agg(
         F.ceil(F.sum("members") / PLACE_DOCS).cast("int").alias("pieces"),
         F.sum("members").alias("documents")).where("documents > 1")
-    piece, pieces_left = F.pmod(F.xxhash64("node"), "pieces").cast("int"), F.sequence(F.lit(0), F.col("pieces") - 1)
-    partners = F.when(F.col("pieces") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(pieces_left, lambda other: other != F.col("piece")))
-    tasks = (members.join(places.join(pieces, "place"), "head")
-             .withColumn("piece", piece).withColumn("partner", F.explode(partners))
-             .select("place", F.least("piece", "partner").alias("low"), F.greatest("piece", "partner").alias("high"),
-                     "node", "n_shingles", "prefix", "shingles"))
+    placed = stored(members.select("key", "head").join(places.join(pieces, "place"), "head").select(
+        "key", "place", "pieces", F.pmod(F.xxhash64("key"), "pieces").cast("int").alias("piece")), "document-places")
+    # The first piece goes to every other; a lone piece stays by itself.
+    met = F.when((F.col("piece") == 0) & (F.col("pieces") > 1), F.sequence(F.lit(1), F.col("pieces") - 1))
+    links = stored(_verified(measured, placed.select(
+        "key", "place", F.lit(0).alias("part"), F.explode(F.coalesce(met, F.array("piece"))).alias("piece"),
+        (F.col("piece") == 0).alias("leads")), percent), "near-duplicate-links")
+    left = stored(_left_over(placed, links), "left-over-documents")
+    if left.head(1):
+        links = links.unionByName(stored(_verified(measured, _second_meetings(placed, left), percent),
+                                         "near-duplicate-links"))
+    return components(links.select("node").distinct(), links, "node", "hub").select(
+        "node", F.col("component").alias("component_id"))
+
+
+def _left_over(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents outside the first piece and its largest crowd, where pieces have yet to meet."""
+    crowds = links.groupBy("place", "hub").agg(F.count(F.lit(1)).alias("members"))
+    largest = crowds.groupBy("place").agg(F.max(F.struct("members", "hub")).alias("crowd"))
+    joined = links.join(largest.select("place", F.col("crowd.hub").alias("hub")), ["place", "hub"]).select("key")
+    return placed.where("pieces > 2 and piece > 0").join(joined, "key", "left_anti").select("key", "place")
+
+
+def _second_meetings(placed: DataFrame, left: DataFrame) -> DataFrame:
+    """Each part of the documents ``left`` over beside each piece of its place but the first."""
+    parts = left.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / PLACE_DOCS).cast("int").alias("parts"))
+    own = left.join(parts, "place").select("key", F.pmod(F.xxhash64("key", F.lit(1)), "parts").cast("int").alias("own"))
+    pieces = placed.where("piece > 0").join(parts, "place").join(own, "key", "left")
+    # Two parts need to meet once only: a document left over skips the parts after its own.
+    last = F.coalesce("own", F.col("parts") - 1)
+    seated = pieces.select("key", "place", F.explode(F.sequence(F.lit(0), last)).alias("part"), "piece", F.lit(False).alias("leads"))
+    visiting = pieces.where("own is not null").select(
+        "key", "place", F.col("own").alias("part"), F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)).alias("piece"),
+        F.lit(True).alias("leads"))
+    return seated.unionByName(visiting)
+
+
+def _verified(measured: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents of each meeting: ``hub`` is the first of those linked, leading ones before others."""
 
     def verify(rows: pa.Table) -> pa.Table:
         nodes = np.array(rows.column("node").to_pylist(), np.int64)
-        order = np.argsort(nodes, kind="stable")
+        order = np.lexsort((nodes, ~np.array(rows.column("leads").to_pylist(), bool)))
         sizes = np.array(rows.column("n_shingles").to_pylist(), np.int64)[order]
         heads, bodies = rows.column("prefix").to_pylist(), rows.column("shingles").to_pylist()
         first = _linked(sizes, [np.array(heads[i], np.int64) for i in order],
                         [np.frombuffer(bodies[i], np.uint64) for i in order], percent)
-        nodes = nodes[order]
-        held = np.bincount(first, minlength=len(nodes))[first] > 1
-        return pa.table({"node": pa.array(nodes[held]), "hub": pa.array(nodes[first[held]])})
+        held = np.flatnonzero(np.bincount(first, minlength=len(nodes))[first] > 1)
+        return pa.table({"place": rows.column("place").take(pa.array(order[held])),
+                         "key": rows.column("key").take(pa.array(order[held])),
+                         "node": pa.array(nodes[order[held]]), "hub": pa.array(nodes[order[first[held]]])})
 
-    links = stored(tasks.groupBy("place", "low", "high").applyInArrow(verify, "node long, hub long"),
-                   "near-duplicate-links")
-    return components(links.select("node").distinct(), links, "node", "hub").select(
-        "node", F.col("component").alias("component_id"))
+    return (measured.join(meetings, "key").select("place", "part", "piece", "leads", "key", "node", "n_shingles", "prefix", "shingles")
+            .groupBy("place", "part", "piece").applyInArrow(verify, "place long, key string, node long, hub long"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
