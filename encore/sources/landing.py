@@ -74,12 +74,16 @@ NUMBER_TYPES = ("int", "integer", "bigint", "smallint", "double", "float", "deci
 def json_object(line: str) -> Column:
     """The line as a VARIANT if it is exactly one JSON object, else NULL.
 
-    The parser stops after the first value.  Two wrappings tell what follows it: a list
-    admits more values but no more keys, an object more keys but no more values.
+    The parser stops after the first value.  Where the only braces are the line's first
+    and last character, that value is the whole line.  Elsewhere two wrappings tell what
+    follows it: a list admits more values but no more keys, an object more keys but no
+    more values.
     """
     inside = F.try_parse_json(F.concat(F.lit('{"line":'), F.col(line), F.lit("}")))
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
-    return F.when(F.col(line).rlike(r"^[ \t\r\n]*\{") & inside.isNotNull() & listed.isNotNull(), F.try_parse_json(line))
+    whole = F.col(line).rlike(r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z")
+    opened = F.col(line).rlike(r"^[ \t\r\n]*\{")
+    return F.when(whole | (opened & inside.isNotNull() & listed.isNotNull()), F.try_parse_json(line))
 
 
 def check_lines(lines: DataFrame, spec: TableSpec, paths: list[str],
