@@ -25,6 +25,8 @@ ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 300
 # Contexts seen fewer times than this over all languages are left to shorter ones.
 LEAST_SEEN = 12
+# Learning runs on Spark's driver: it counts so many bytes and fills so many contexts at a time.
+LEARN_BYTES, LEARN_CONTEXTS = 1 << 17, 1 << 10
 
 SYMBOL = np.zeros(256, np.int64)
 SYMBOL[ord("a"):ord("z") + 1] = SYMBOL[ord("A"):ord("Z") + 1] = range(1, 27)
@@ -62,7 +64,7 @@ class ContextModels:
         counts: list[list[tuple[np.ndarray, np.ndarray]]] = []
         for language in self.languages:
             seen: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER + 1)]
-            for _, data, offsets in text_slices(pa.array(texts[language], pa.string())):
+            for _, data, offsets in text_slices(pa.array(texts[language], pa.string()), LEARN_BYTES):
                 symbols, before = _histories(data, offsets)
                 context = np.zeros_like(symbols)
                 for order in range(ORDER + 1):
@@ -93,22 +95,25 @@ class ContextModels:
         for state in range(1, states):  # shorter contexts come first
             unset = self.next_state[state] == 0
             self.next_state[state][unset] = self.next_state[parents[state]][unset]
-        number = np.array([context for _, context in state_of])
+        number, length, parent = np.array([context for _, context in state_of]), np.array(lengths), np.array(parents)
         for place, by_order in enumerate(counts):
             chance = np.full((states, SYMBOLS), 1 / SYMBOLS)
             for order, (keys, times) in enumerate(by_order):
-                here = np.flatnonzero(np.array(lengths) == order)
-                table = np.zeros((len(here), SYMBOLS))
-                row = np.searchsorted(number[here], keys // SYMBOLS)
-                known = row < len(here)
-                known[known] = number[here][row[known]] == (keys // SYMBOLS)[known]
-                table[row[known], (keys % SYMBOLS)[known]] = times[known]
-                shorter = chance[np.array(parents)[here]] if order else chance[here]
-                total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-                left = np.maximum((shorter * (table == 0)).sum(1, keepdims=True), 1e-12)
-                escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1)
-                chance[here] = np.where(table > 0, table / np.maximum(total + distinct, 1), escape * shorter / left)
-            self.bits[:, :, place] = -np.log2(np.maximum(chance, 1e-12))
+                contexts = keys // SYMBOLS
+                filled = np.flatnonzero(length == order)
+                for start in range(0, len(filled), LEARN_CONTEXTS):
+                    here = filled[start:start + LEARN_CONTEXTS]
+                    first, last = np.searchsorted(contexts, [number[here[0]], number[here[-1]] + 1])
+                    row = np.searchsorted(number[here], contexts[first:last])
+                    known = number[here][row] == contexts[first:last]
+                    table = np.zeros((len(here), SYMBOLS))
+                    table[row[known], (keys[first:last] % SYMBOLS)[known]] = times[first:last][known]
+                    shorter = chance[parent[here]]
+                    total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+                    left = np.maximum((shorter * (table == 0)).sum(1, keepdims=True), 1e-12)
+                    escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1)
+                    chance[here] = np.where(table > 0, table / np.maximum(total + distinct, 1), escape * shorter / left)
+                    self.bits[here, :, place] = -np.log2(np.maximum(chance[here], 1e-12))
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language's model needs for each whole text."""
@@ -130,9 +135,15 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     per_language: int = DOCUMENTS_PER_LANGUAGE) -> ContextModels | None:
     """Models of every language labelled in ``docs``; None where no text is labelled."""
     labelled = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
+    sizes = {row[0]: row[1] for row in labelled.groupBy(language_column).count().collect()}
+    if not sizes:
+        return None
+    # About twice the documents needed pass by their hash alone, so that ranking never sees a whole language.
+    share = F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (name, (2 * per_language + 40) / size)])
     first = Window.partitionBy("language").orderBy("pick", "id")
     chosen = (labelled.select(F.col(language_column).alias("language"), F.col(id_column).alias("id"),
                               F.xxhash64(id_column).alias("pick"))
+              .where(F.col("pick") / 2.0**64 + 0.5 < share[F.col("language")])
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
               .select("id").distinct())
     ids = [row[0] for row in chosen.collect()]
