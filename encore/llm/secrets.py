@@ -4,7 +4,8 @@ Three known formats are matched by pattern.  Beyond them, every long unbroken st
 of letters, digits and ``+/_=-`` is a candidate.  A window slides over it; counts of
 the characters inside are updated by the one that enters and the one that leaves, and
 with them the window's Shannon entropy.  A string whose most random window passes the
-threshold of its character class is reported, unless an allow-list pattern matches it.
+threshold of its character class is reported, unless it reads as words and numbers or an
+allow-list pattern matches it.
 Everything is Spark SQL expressions.
 """
 
@@ -25,12 +26,17 @@ ADDED_KIND = "entropy"
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 # Bits per character from which a window counts as random, by the class that all of a
-# string's characters belong to; the first class that fits holds.  Words alone never do.
-CLASSES = (("[0-9]+", 3.2), ("[0-9a-fA-F]+", 3.2), ("[A-Z0-9]+", 3.7), (r"(?=.*[0-9]).*", 3.9))
+# string's characters belong to; the first class that fits holds.  About 99 of 100 random
+# windows of a class reach its value.  So do many identifiers, which their words tell apart.
+CLASSES = (("[0-9a-fA-F]+", 2.9), ("[a-z0-9]+|[A-Z0-9]+", 3.4), (r"(?=.*[0-9]).*", 3.6))
+# Words and numbers in one case change seldom between letters and digits; in mixed case,
+# little is left of a string without its words and the marks between them.
+ONE_CASE, CHANGE, LEAST_CHANGES = "^(?:[a-z0-9]+|[A-Z0-9]+)$", "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])", 3
+WORD, LEAST_LEFT = "[A-Z]?[a-z]{3,}|[A-Z]{3,}|[+/_=-]", 8
 # Strings that look random but are public: ordered alphabets, identifiers in links and
-# paths, rows of dashes or equal signs.
+# paths, rows of dashes or equal signs, UUIDs.
 ALLOWED = (r"(?i)0123456789|abcdefghij|qwertyuiop", r"^/|//|(/[a-z]+){2}", r"[=_-]{4}",
-           r"(?i)example|placeholder|changeme")
+           r"(?i)example|placeholder|changeme", "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
 FIRST_CODE, LAST_CODE = ord("+"), ord("z")
 
 
@@ -81,6 +87,12 @@ def highest_entropy(candidate: Column) -> Column:
     return F.aggregate(steps, start, slide, lambda state: F.lit(log2(WINDOW)) - state["least"] / WINDOW)
 
 
+def _is_wordy(candidate: Column) -> Column:
+    """Whether a string reads as words and numbers, as identifiers do."""
+    return F.when(candidate.rlike(ONE_CASE), F.regexp_count(candidate, F.lit(CHANGE)) < LEAST_CHANGES).otherwise(
+        F.length(F.regexp_replace(candidate, WORD, "")) < LEAST_LEFT)
+
+
 def _is_random(candidate: Column) -> Column:
     needed = F.lit(99.0)
     for pattern, bits in reversed(CLASSES):
@@ -88,7 +100,7 @@ def _is_random(candidate: Column) -> Column:
     listed = F.lit(False)
     for pattern in ALLOWED:
         listed = listed | candidate.rlike(pattern)
-    return ~listed & candidate.rlike("[0-9]") & (highest_entropy(candidate) >= needed)
+    return ~listed & candidate.rlike("[0-9]") & ~_is_wordy(candidate) & (highest_entropy(candidate) >= needed)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
