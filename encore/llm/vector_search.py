@@ -5,12 +5,14 @@ leaves; every node keeps the tight box around its vectors.  No vector in a box c
 score higher with a query than the sum, over dimensions, of the better of the box's
 two sides.  A query walks each tree from the node with the best such bound and stops
 when no bound beats its k-th best score so far.  That score is found in one shard
-first and sent along to all others.
+first and sent along to all others.  A task holds one shard; the queries pass by it in
+blocks, however many there are.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ def scaled(vector: Column, scale: int) -> Column:
     return F.when(whole, F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("double")))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows, shorter ones filled with zeros."""
     rows = np.zeros((len(vectors), width))
     for row, vector in zip(rows, vectors.to_pylist(), strict=True):
@@ -83,14 +85,13 @@ class KdTree:
         return bound + np.abs(bound) * 1e-9
 
 
-def search_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+def search_shard(tree: KdTree, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  known: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """The shard's members of each query's top ``k``: (query_id, vec_id, score).
 
-    ``known`` has a score for each query that at least ``k`` other vectors reach.
+    ``ids`` are those of the tree's rows, in its order.  ``known`` has a score for each
+    query that at least ``k`` other vectors reach.
     """
-    tree = KdTree(rows)
-    ids = ids[tree.order]
     bounds = tree.bounds(queries)
     found = []
     for place, query in enumerate(queries):
@@ -137,18 +138,31 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 10, id_column: str
     questions = stored(usable.where("asked").dropDuplicates(["vec_id"]).select(
         block_of("vec_id", blocks).alias("block"), "vec_id", "vector"), "query-vectors")
 
-    def look_up(rows: pa.Table, questions: pa.Table) -> pa.Table:
-        found = []
-        if len(rows) and len(questions):
-            found = search_shard(rows.column("vec_id").to_numpy(), _matrix(rows.column("vector"), width),
-                                 questions.column("vec_id").to_numpy(), _matrix(questions.column("vector"), width),
-                                 questions.column("known").to_numpy(), k)
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in
-                         zip(("query_id", "vec_id", "score"), columns, strict=True)})
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, rows, tree = [], [], None
+        for batch in batches:
+            members = batch.column("known").null_count  # the shard's vectors come before all queries
+            if members:
+                ids.append(batch.column("vec_id")[:members].to_numpy())
+                rows.append(_matrix(batch.column("vector")[:members], width))
+            for start in range(members, batch.num_rows, QUERY_BLOCK):
+                if not ids:
+                    break
+                if tree is None:
+                    tree = KdTree(np.concatenate(rows))
+                    ids, rows = [np.concatenate(ids)[tree.order]], []
+                asked = batch.slice(start, QUERY_BLOCK)
+                found = search_shard(tree, ids[0], asked.column("vec_id").to_numpy(), _matrix(asked.column("vector"), width),
+                                     asked.column("known").to_numpy(), k)
+                columns = list(zip(*found, strict=True)) or [(), (), ()]
+                yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns],
+                                                 names=["query_id", "vec_id", "score"])
 
     def searched(asked: DataFrame) -> DataFrame:
-        return placed.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(look_up, FOUND)
+        # Grouping keeps the order of rows that are already sorted by shard.
+        together = placed.withColumn("known", F.lit(None).cast("long")).unionByName(asked)
+        ordered = together.repartition("shard").sortWithinPartitions("shard", F.col("known").isNotNull())
+        return ordered.groupBy("shard").applyInArrow(look_up, FOUND)
 
     home = F.pmod("block", F.lit(shards)).cast("int")
     first = stored(searched(questions.select(home.alias("shard"), "vec_id", "vector", F.lit(-LONG_MOST - 1).alias("known"))),

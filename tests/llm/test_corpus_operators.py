@@ -54,6 +54,26 @@ def test_top_scores_match_all_products(spark, monkeypatch):
     assert not got
 
 
+def test_a_shard_meets_its_queries_in_blocks(spark, monkeypatch):
+    search = vector_search.search_shard
+
+    def search_few(*args):
+        assert len(args[2]) <= 16, "too many queries at a time"
+        return search(*args)
+
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(vector_search, "search_shard", search_few)
+    rng = np.random.default_rng(7)
+    rows = rng.integers(-9, 9, (500, 4))
+    vectors = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = vector_search.top_scores(vectors, F.lit(True), k=1, scale=1).collect()
+    products = rows @ rows.T
+    np.fill_diagonal(products, -10**6)
+    assert {r.query_id: (r.vec_id, r.score) for r in got} == {
+        i: (int(row.argmax()), int(row.max())) for i, row in enumerate(products)}
+
+
 def test_few_and_huge_vectors(spark):
     vectors = spark.createDataFrame([(0, [1e30]), (1, [1e30]), (2, [-1e30])], "vec_id long, embedding array<double>")
     got = vector_search.top_scores(vectors, F.col("vec_id") == 0).collect()
