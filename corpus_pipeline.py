@@ -22,8 +22,14 @@ SHARDS = 40
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts that no language can be told of: null, empty and letterless ones."""
-    return identify_languages(docs, learn_languages(docs)).where("language <> 'und'").select("document.*")
+    """Drop texts that no language can be told of: null, empty and letterless ones.
+
+    All others stay, whatever their language, also where no label is there to learn from.
+    """
+    models = learn_languages(docs)
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, models).where("language <> 'und'").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -158,6 +158,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(str(r.doc_id) for r in got) == ["1", "4", "None", "None"]
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "é", None), (3, "12 ?", None), (4, None, None), (None, "more", "en")],
+                                 "doc_id long, text string, lang string")
+    for rows, kept in ((docs, {1, 2, None}), (docs.where("doc_id is not null"), {1, 2})):
+        assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == kept
+
+
 def test_held_out_rule_is_the_crc_of_the_id(spark):
     from encore.llm.language_id import is_held_out
     got = spark.range(50).select("id", is_held_out("id", 3)).collect()
