@@ -43,9 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or are mostly a shorter one.
+
+    A short item such as "Yes" stands in many texts that have nothing to do with it.
+    """
     found = find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(F.size("found.hits") == 0).select("document.*")
+    return found.where("not found.full_window and 2 * found.short_words <= found.n_words").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

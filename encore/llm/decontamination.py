@@ -25,7 +25,9 @@ PASS_BYTES = 32 << 20
 _SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 FOUND = T.StructType([T.StructField("n_words", T.LongType()),
                       T.StructField("hits", T.ArrayType(T.ArrayType(T.LongType()))),
-                      T.StructField("items", T.ArrayType(T.StringType()))])
+                      T.StructField("items", T.ArrayType(T.StringType())),
+                      T.StructField("full_window", T.BooleanType()),
+                      T.StructField("short_words", T.LongType())])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -89,8 +91,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
     """Each row of ``docs`` as ``document`` beside ``found``, what it shares with the benchmark.
 
     ``found`` holds ``n_words``, ``hits`` (disjoint [start, end) word ranges in
-    order) and ``items`` (sorted ids, as text, of the items with an occurring
-    pattern).  Null and wordless texts have no words and no hits; such items, and
+    order), ``items`` (sorted ids, as text, of the items with an occurring
+    pattern), ``full_window`` (whether a run of ``window`` words occurs) and
+    ``short_words`` (the most words that any one shorter item covers).  Null and wordless texts have no words and no hits; such items, and
     items without an id, have no patterns.  Repeated rows are searched each.
 
     The benchmark is taken in passes of about ``PASS_BYTES`` of text, so the tables
@@ -119,14 +122,24 @@ def _one_pass(rows: DataFrame, schema: T.StructType, items: list[tuple[str, str]
             for text, known in zip(documents.field(text_column), before, strict=True):
                 words = words_of(text.as_py())
                 spans, ids = list(known["hits"]) if known else [], set(known["items"]) if known else set()
+                full, most = (known["full_window"], known["short_words"]) if known else (False, 0)
                 for table in tables:
+                    covered: dict[tuple[bytes, ...], tuple[int, int]] = {}  # words, and where the last one ends
                     for start, items_here in table.search(words):
                         ids |= items_here
                         if spans and spans[-1][0] <= start <= spans[-1][1]:
                             spans[-1][1] = max(spans[-1][1], start + table.length)
                         else:
                             spans.append([start, start + table.length])
-                found.append({"n_words": len(words), "hits": _merged(spans), "items": sorted(ids)})
+                        if table.length == window:
+                            full = True
+                            continue
+                        pattern, end = tuple(words[start:start + table.length]), start + table.length
+                        count, last = covered.get(pattern, (0, 0))
+                        covered[pattern] = count + end - max(start, last), end
+                    most = max([most, *(count for count, _ in covered.values())])
+                found.append({"n_words": len(words), "hits": _merged(spans), "items": sorted(ids),
+                              "full_window": full, "short_words": most})
             yield pa.RecordBatch.from_arrays(
                 [documents, pa.array(found, batch.schema.field("found").type)], schema=batch.schema)
 

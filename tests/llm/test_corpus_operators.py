@@ -165,6 +165,18 @@ def test_documents_without_any_label_stay(spark):
         assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == kept
 
 
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path):
+    # Made up: two short items and one longer than a window.
+    long_item = " ".join(f"q{i}" for i in range(12))
+    spark.createDataFrame([("a", "Yes"), ("b", "forty two"), ("c", long_item)], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    texts = ["yes, this is a clean text", "Yes! Yes.", "it is forty two", "so forty two", "yes forty two or not", "yes " * 12 + "and no " * 9,
+             f"much more text around it {long_item} " + "w " * 50, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 4, 5, 7, 8]
+
+
 def test_held_out_rule_is_the_crc_of_the_id(spark):
     from encore.llm.language_id import is_held_out
     got = spark.range(50).select("id", is_held_out("id", 3)).collect()
