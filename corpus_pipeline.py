@@ -57,12 +57,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     The mix may take a part of a document; it stays as often as the words taken from it,
     divided by its size, round to.
     """
-    times = (mix_sources(docs).groupBy("doc_id", "size").agg(F.sum("n_words").alias("taken"))
-             .select(F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times"))
-             .where("times > 0"))
-    return (docs.select(F.struct("*").alias("document"))
-            .join(times, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
-            .select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*"))
+    # Ids may be missing or repeated, so each row is told by a key of its own.
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    sized = rows.select("row", F.coalesce(F.col("document.doc_id").cast("long"), "row").alias("doc_id"), "document.text", "document.source")
+    times = (mix_sources(sized, row_column="row").groupBy("row", "size").agg(F.sum("n_words").alias("taken"))
+             .select("row", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times")).where("times > 0"))
+    return rows.join(times, "row").select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: tuple[float, ...] = WEIGHTS, budget: float = 1.5,
-                most_times: float = 2.0, block_words: int = BLOCK_WORDS) -> DataFrame:
+                most_times: float = 2.0, block_words: int = BLOCK_WORDS, row_column: str | None = None) -> DataFrame:
     """The pieces of documents that make up the mix.
 
     Each row is a run of ``n_words`` words from ``first_word`` of one document, at
@@ -92,14 +92,17 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     document's ``size``, ``source_size`` and the source's ``target``.  A document that
     the mix leaves out has one row of no words and no slot, as have empty and null texts.
     Rows that agree in id, source and size count as copies at one place of the order and
-    are kept apart by nothing; a null source is a source, a null id an id.
+    are kept apart by nothing but ``row_column``, a key of each row, which then is in the
+    result as ``row``; a null source is a source, a null id an id.
     """
+    row = [] if row_column is None else ["row"]
     sized = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                               word_count(text_column).alias("size")), "document-sizes")
+                               word_count(text_column).alias("size"), *[F.col(row_column).alias(r) for r in row]),
+                   "document-sizes")
     sources = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights,
                                     budget, most_times), "source-targets")
     shuffled = running_sum(sized, ["source"], F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)), HASHES,
-                           ["doc_id", "size"], F.col("size"), "start")
+                           ["doc_id", "size", *row], F.col("size"), "start")
     totals = sources.select(F.col("source").alias("of_source"), "source_size", "target")
     rows = shuffled.join(totals, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
     # One part for each time that the source's stream is begun.
@@ -121,7 +124,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # The points miss a source's exact share by a few slots: blocks left over close the mix.
     return pieces.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("turn") == F.col("its_turn")),
                        "left").select(slots.alias("slot"), "place", "source", "doc_id", "first_word", "n_words", "size",
-                                      "source_size", "target")
+                                      "source_size", "target", *row)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

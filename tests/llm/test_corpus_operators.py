@@ -177,6 +177,14 @@ def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path)
     assert sorted(r.doc_id for r in kept) == [0, 2, 4, 5, 7, 8]
 
 
+def test_rows_without_or_of_one_id_are_mixed_each_by_itself(spark):
+    # Made up: half of the rows have no id, the others share one.
+    docs = spark.createDataFrame([(None if i % 2 else 7, f"t{i} " + "w " * 9, "one") for i in range(100)],
+                                 "doc_id long, text string, source string")
+    times = corpus_pipeline.mix_to_weights(spark, docs, "").groupBy("text").count().collect()
+    assert len(times) == 100 and sum(r["count"] for r in times) == 150 and max(r["count"] for r in times) == 2
+
+
 def test_held_out_rule_is_the_crc_of_the_id(spark):
     from encore.llm.language_id import is_held_out
     got = spark.range(50).select("id", is_held_out("id", 3)).collect()
