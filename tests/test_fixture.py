@@ -149,7 +149,7 @@ def test_path_list_length_checked(spark):
 def test_scan_fails_fast_even_when_only_counting(spark):
     lines = _lines(spark, [("log_data/2020/03/2020-03-01-events.json", 1, '{"status": "200"}')])
     with pytest.raises(Exception):
-        landing.scan_log_lines(lines).count()
+        landing.scan_log_lines(lines, fail_fast=True).count()
 
 
 def test_partition_values_keep_text(spark, tmp_path):

@@ -1,5 +1,5 @@
 """Queries without a SQL statement of their result, checked another way: ids by their
-uniqueness, and the strict scan by parsing the same lines in plain Python."""
+uniqueness, and the song scan by parsing the same lines in plain Python."""
 
 import json
 import os
@@ -33,7 +33,7 @@ def test_song_scan_equals_plain_json_parsing(spark):
         if not re.search(r"\S", r["line"]):
             continue
         rec = json.loads(r["line"])
-        want.append(tuple([r["path"]] + [rec.get(k) for k in keys]))
+        want.append((r["path"], *[rec.get(k) for k in keys], None))
     got = [tuple(x) for x in ingest.scan_song_json(spark, _root()).collect()]
     assert sorted(got, key=_order) == sorted(want, key=_order)
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from encore.plans import ingest
+from encore.plans.merges import landed_song_rows
 from encore.plans.warehouse import conform_staging_types
 from encore.schemas import INPUT_SCHEMAS, STAGING_SONGS
-from encore.sources.landing import check_lines, key_paths, scan_song_lines
+from encore.sources.landing import check_lines, key_paths, scan_song_lines, typed_log_records
 
 PATH = "song_data/A/B/C/x.json"
 
@@ -24,10 +26,25 @@ def test_only_one_whole_object_is_staged(spark):
 
 
 @pytest.mark.parametrize("text", ['{"title":5}', '{"title":"a"} trailing', '{"title":"a"}{"title":"b"}', '{"year":"x"}'])
-def test_scans_refuse_wrong_types_and_trailing_text(spark, text):
-    assert scan_song_lines(lines(spark, '{"title":"a","year":1}')).count() == 1
+def test_scans_can_stop_at_wrong_types_and_trailing_text(spark, text):
+    assert scan_song_lines(lines(spark, '{"title":"a","year":1}'), fail_fast=True).count() == 1
     with pytest.raises(Exception, match="(?i)json"):
-        scan_song_lines(lines(spark, '{"title":"a"}', text)).count()
+        scan_song_lines(lines(spark, '{"title":"a"}', text), fail_fast=True).count()
+
+
+def test_scans_keep_the_good_values_of_a_bad_line(spark):
+    texts = ['{"title":"a","year":"1999","duration":2}', '{"title":"a","year":1999.0,"duration":2e2}', '{"title":"a"', "  ",
+             '{"title":null,"Year":5,"more":[1]}', '{"title":{"x":1},"year":9223372036854775807}', '{"year":9223372036854775808}']
+    got = {r.bad_line: (r.title, r.year, r.duration) for r in scan_song_lines(lines(spark, *texts)).collect()}
+    assert got == {texts[0]: ("a", None, 2.0), texts[1]: ("a", None, 200.0), texts[2]: (None, None, None),
+                   texts[5]: (None, 9223372036854775807, None), texts[6]: (None, None, None), None: (None, None, None)}
+
+
+def test_each_line_is_parsed_once(spark):
+    landed = lines(spark, '{"title":"a"}')
+    for frame, datasets in ((ingest.quarantine(landed), 2), (typed_log_records(landed), 1), (landed_song_rows(landed), 1),
+                            (scan_song_lines(landed), 1), (ingest.schema_drift(landed), 2)):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("parseJson") == datasets
 
 
 def test_bad_value_fails_even_a_count(spark, tmp_path):
