@@ -3,9 +3,10 @@
 ``run_song_job`` writes ``songs`` (partitioned by year, artist) and
 ``artists``; ``run_log_job`` reads the stored songs back and writes ``users``,
 ``time`` and ``songplays`` (both partitioned by year, month); ``run_lake``
-runs the two in order.  Each write replaces the dataset's previous output.
-The ``(spark, root)`` functions below build single tables and the jobs over
-the input tables under ``root``.
+runs the two in order.  Each job publishes its datasets as one version
+(:mod:`encore.sources.versions`), which replaces the earlier output for readers
+(:func:`read_table`).  The ``(spark, root)`` functions below build single tables and
+the jobs over the input tables under ``root``.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from encore.functions.time import calendar_parts as calendar_cols
 from encore.functions.time import lake_start_time, warehouse_start_time
 from encore.operators import star
 from encore.operators.plays import filter_plays
+from encore.operators.quality import union_all
 from encore.schemas import LAKE_DATASETS, LOG_COLUMNS
 from encore.session import materialize, scratch_folder, use_utc
-from encore.sources import tables
-from encore.sources import landing
-from encore.sources.datasets import dataset_report, read_dataset, replace_partitions, write_dataset
+from encore.sources import landing, tables, versions
+from encore.sources.datasets import dataset_report, read_dataset, write_dataset
 from encore.sources.json_files import read_log_files, read_song_files
 
 # ---------------------------------------------------------------------------
@@ -31,49 +32,59 @@ from encore.sources.json_files import read_log_files, read_song_files
 # ---------------------------------------------------------------------------
 
 
-def _path(output: str, name: str) -> str:
-    return f"{output.rstrip('/')}/{name}.parquet"
+def read_table(spark: SparkSession, output: str, name: str, version: int | None = None) -> DataFrame:
+    """A dataset of the lake at ``output``, as of its current or an earlier version."""
+    return versions.read_version(spark, output, name, LAKE_DATASETS[name][0], version)
 
 
-def run_song_job(spark: SparkSession, songs: DataFrame, output: str) -> DataFrame:
-    """Write ``songs`` and ``artists``; report rows and distinct keys read back."""
-    use_utc(spark)
+def _write(output: str, built: dict[str, DataFrame]) -> versions.Pieces:
+    """Write datasets as new runs, which readers do not see yet."""
+    changes = {}
+    for name, table in built.items():
+        schema, parts = LAKE_DATASETS[name]
+        changes[name] = [versions.write_run(table.select(*schema.names), output, name, parts)]
+    return changes
+
+
+def _write_song_tables(songs: DataFrame, output: str) -> versions.Pieces:
     src = songs.select("song_id", "title", "artist_id", "year", "duration", "artist_name",
                        "artist_location", "artist_latitude", "artist_longitude")
-    for name, table in (("songs", star.lake_songs(src)), ("artists", star.lake_artists(src))):
-        schema, parts = LAKE_DATASETS[name]
-        write_dataset(table.select(*[f.name for f in schema.fields]), _path(output, name), parts)
-    return _report(spark, output, ("songs", "artists"))
+    return _write(output, {"songs": star.lake_songs(src), "artists": star.lake_artists(src)})
 
 
-def run_log_job(spark: SparkSession, events: DataFrame, output: str) -> DataFrame:
-    """Write ``users``, ``time`` and ``songplays`` from logs and the stored songs dataset."""
-    use_utc(spark)
-    songs_schema, _ = LAKE_DATASETS["songs"]
-    songs = read_dataset(spark, _path(output, "songs"), songs_schema)
+def _write_log_tables(events: DataFrame, songs: DataFrame, output: str) -> versions.Pieces:
     # The three outputs share one pruned scan of the plays.
     plays = filter_plays(events.select(*LOG_COLUMNS)).select(
         "ts", "userId", "firstName", "lastName", "gender", "level", "sessionId",
         "location", "userAgent", "song", "page").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        outputs = {
-            "users": star.lake_users(plays),
-            "time": star.lake_time(plays),
-            "songplays": star.lake_songplays(plays, songs),
-        }
-        for name, table in outputs.items():
-            schema, parts = LAKE_DATASETS[name]
-            write_dataset(table.select(*[f.name for f in schema.fields]), _path(output, name), parts)
+        return _write(output, {"users": star.lake_users(plays), "time": star.lake_time(plays),
+                               "songplays": star.lake_songplays(plays, songs)})
     finally:
         plays.unpersist()
+
+
+def run_song_job(spark: SparkSession, songs: DataFrame, output: str) -> DataFrame:
+    """Write ``songs`` and ``artists``; report rows and distinct keys read back."""
+    use_utc(spark)
+    versions.publish(spark, output, _write_song_tables(songs, output))
+    return _report(spark, output, ("songs", "artists"))
+
+
+def run_log_job(spark: SparkSession, events: DataFrame, output: str) -> DataFrame:
+    """Write ``users``, ``time`` and ``songplays`` from logs and the stored songs dataset."""
+    use_utc(spark)
+    versions.publish(spark, output, _write_log_tables(events, read_table(spark, output, "songs"), output))
     return _report(spark, output, ("users", "time", "songplays"))
 
 
 def run_lake(spark: SparkSession, songs: DataFrame, events: DataFrame, output: str) -> DataFrame:
-    """The song job, then the log job; five rows of row counts read back from storage."""
-    song_report = run_song_job(spark, songs, output)
-    log_report = run_log_job(spark, events, output)
-    return song_report.unionByName(log_report)
+    """The song job, then the log job, published together; five rows of counts read back from storage."""
+    use_utc(spark)
+    changes = _write_song_tables(songs, output)
+    stored = versions.read_pieces(spark, output, "songs", changes["songs"], LAKE_DATASETS["songs"][0])
+    versions.publish(spark, output, changes | _write_log_tables(events, stored, output))
+    return _report(spark, output, tuple(LAKE_DATASETS))
 
 
 def run_lake_from_files(spark: SparkSession, input_root: str, output: str) -> DataFrame:
@@ -83,14 +94,7 @@ def run_lake_from_files(spark: SparkSession, input_root: str, output: str) -> Da
 
 
 def _report(spark: SparkSession, output: str, names) -> DataFrame:
-    parts = []
-    for name in names:
-        schema, _ = LAKE_DATASETS[name]
-        parts.append(dataset_report(name, read_dataset(spark, _path(output, name), schema)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([dataset_report(name, read_table(spark, output, name)) for name in names])
 
 
 # ---------------------------------------------------------------------------
@@ -289,7 +293,7 @@ def touched_months(records: DataFrame) -> DataFrame:
 
 
 def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFrame,
-                   songs: DataFrame, path: str) -> DataFrame:
+                   songs: DataFrame, output: str) -> DataFrame:
     """Recompute the fact partitions of the months holding new plays and replace only those.
 
     Every log row of a touched month (stored and new) feeds the recomputation;
@@ -298,6 +302,10 @@ def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFram
     """
     use_utc(spark)
     months, _ = materialize(touched_months(new_records), "touched-months")
+    _, parts = LAKE_DATASETS["songplays"]
+    touched = versions.partition_names(months, parts)
+    if not touched:
+        return months
     month_start = F.make_timestamp("year", "month", F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     first, end = months.agg(F.unix_millis(F.min(month_start)),
                             F.unix_millis(F.max(month_start) + F.expr("INTERVAL 1 MONTH"))).first()
@@ -307,8 +315,7 @@ def refresh_months(spark: SparkSession, events: DataFrame, new_records: DataFram
     in_months = all_events.withColumn("year", F.year(t).cast("int")).withColumn(
         "month", F.month(t).cast("int")).join(months, ["year", "month"], "left_semi")
     fact = star.lake_songplays(in_months.select(*LOG_COLUMNS), songs)
-    schema, parts = LAKE_DATASETS["songplays"]
-    replace_partitions(fact.select(*[f.name for f in schema.fields]), path, parts)
+    versions.publish(spark, output, {"songplays": versions.replace_partitions(fact, output, "songplays", touched, parts)})
     return months
 
 
@@ -319,16 +326,13 @@ def rebuild_month_partitions(spark: SparkSession, root: str) -> DataFrame:
     it was rewritten.
     """
     use_utc(spark)
-    path = f"{scratch_folder(spark, 'lake-fact')}/songplays.parquet"
+    output = scratch_folder(spark, "lake-fact")
     songs = star.lake_songs(tables.song_records(spark, root))
     events = tables.listen_events(spark, root)
-    schema, parts = LAKE_DATASETS["songplays"]
-    write_dataset(star.lake_songplays(events, songs).select(*[f.name for f in schema.fields]),
-                  path, parts)
+    versions.publish(spark, output, _write(output, {"songplays": star.lake_songplays(events, songs)}))
     landed = landing.typed_log_records(tables.landing_lines(spark, root))
-    months = refresh_months(spark, events, landed, songs, path)
-    stored = read_dataset(spark, path, schema)
-    counts = stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    months = refresh_months(spark, events, landed, songs, output)
+    counts = read_table(spark, output, "songplays").groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     flagged = months.withColumn("rewritten", F.lit(True))
     out = counts.join(flagged, ["year", "month"], "left")
     return out.select("year", "month", "rows",

@@ -162,17 +162,18 @@ def test_warehouse_from_json_folders(spark, tmp_path):
 def test_month_refresh_leaves_other_partitions_untouched(spark, tmp_path):
     songs = star.lake_songs(_songs(spark))
     events = _events(spark, [_log(1541903636796), _log(1546300799999, 8)])  # Nov and Dec 2018
-    path = str(tmp_path / "songplays.parquet")
-    schema, parts = lake.LAKE_DATASETS["songplays"]
-    lake.write_dataset(star.lake_songplays(events, songs).select(*schema.names), path, parts)
-    november = tmp_path / "songplays.parquet" / "year=2018" / "month=11"
-    before = {f.name: f.stat().st_mtime_ns for f in november.iterdir()}
+    lake.run_lake(spark, _songs(spark), events, str(tmp_path))
+
+    def november():
+        plays = lake.read_table(spark, str(tmp_path), "songplays").where("month = 11")
+        return {r[0] for r in plays.select("_metadata.file_path").collect()}
+
+    before = november()
     late = _events(spark, [_log(1546300000000, 9)])  # a late December play
-    months = lake.refresh_months(spark, events, late, songs, path)
+    months = lake.refresh_months(spark, events, late, songs, str(tmp_path))
     assert [(r["year"], r["month"]) for r in months.collect()] == [(2018, 12)]
-    assert {f.name: f.stat().st_mtime_ns for f in november.iterdir()} == before
-    stored = lake.read_dataset(spark, path, schema)
-    assert stored.count() == 3
+    assert november() == before
+    assert lake.read_table(spark, str(tmp_path), "songplays").count() == 3
 
 
 def test_json_folders_read_alike_with_or_without_inference(spark, tmp_path):
