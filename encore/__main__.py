@@ -43,7 +43,7 @@ REPORTS = {
         journeys.next_song_transitions, matching.song_match_rate, matching.profile_match_diff,
         matching.plays_matched_normalized, matching.unmatched_song_titles,
         ingest.quarantine_bad_lines, ingest.ingest_reconciliation, ingest.check_text_length,
-        ingest.scan_song_json, ingest.scan_log_json, merges.upsert_songs,
+        ingest.scan_song_json, ingest.scan_log_json, ingest.landed_schema_drift, merges.upsert_songs,
         merges.upsert_users_latest, similarity.similar_songs_by_listeners,
         similarity.artist_name_clusters, scores.churn_risk, scores.upgrade_propensity,
         scores.song_recommendations,

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from encore.functions.keys import play_id, play_key_text
 from encore.functions.time import warehouse_start_time
 from encore.operators import quality, star
-from encore.operators.plays import filter_plays
+from encore.operators.plays import PLAY_PAGE, filter_plays
 from encore.schemas import SPECS as STAR_SPECS
 from encore.schemas import STAR_TABLES
 from encore.session import discard, materialize, scratch_folder, use_utc
-from encore.plans import ingest
+from encore.plans import ingest, star_loads
 from encore.sources import catalog, json_files, landing, tables
 
 # ---------------------------------------------------------------------------
@@ -296,6 +296,12 @@ def _fresh_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def stage_inputs(spark: SparkSession, songs: DataFrame, events: DataFrame, database: str) -> None:
+    """Replace both staging tables."""
+    catalog.load_replace(spark, songs, database, "staging_songs")
+    catalog.load_replace(spark, events, database, "staging_events")
+
+
 def run_warehouse(spark: SparkSession, songs: DataFrame, events: DataFrame,
                   database: str, location: str | None = None, fail_on_empty: bool = True,
                   fail_on_duplicates: bool = False, distinct_time: bool = False) -> DataFrame:
@@ -319,8 +325,7 @@ def run_warehouse_staged(spark: SparkSession, staged_songs_in: DataFrame,
     """A warehouse run whose inputs are already in the staging tables' shape and types."""
     use_utc(spark)
     catalog.create_tables(spark, database, location)
-    catalog.load_replace(spark, staged_songs_in, database, "staging_songs")
-    catalog.load_replace(spark, staged_events_in, database, "staging_events")
+    stage_inputs(spark, staged_songs_in, staged_events_in, database)
     staged_events = spark.table(catalog.qualified(database, "staging_events"))
     staged_songs = spark.table(catalog.qualified(database, "staging_songs"))
     catalog.load_new_facts(spark, star.warehouse_songplays(staged_events, staged_songs), database)
@@ -407,8 +412,37 @@ WAREHOUSE_RUN_SQL = " UNION ALL ".join(
     f"FROM ({_star_sql(s.name)})" for s in STAR_TABLES)
 
 
+def warehouse_run_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """One warehouse run whose declared keys and required columns hold; other rows are set aside."""
+    use_utc(spark)
+    database = _fresh_database(spark, "warehouse-keyed")
+    stage_inputs(spark, star.stage_songs(tables.song_records(spark, root)),
+                 star.stage_events(tables.listen_events(spark, root)), database)
+    return star_loads.load_star(spark, database)
+
+
+def _keyed_sql() -> str:
+    kept = (f"(SELECT * FROM ({WAREHOUSE_SONGPLAYS_SQL}) WHERE playid IS NOT NULL AND start_time IS NOT NULL "
+            f"AND userid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY playid) = 1)")
+    parts = []
+    for spec in STAR_TABLES:
+        rows = f"SELECT start_time FROM {kept}" if spec.name == "time" else _star_sql(spec.name)
+        missing = " OR ".join(f"{c} IS NULL" for c in spec.required)
+        stored = f"count(DISTINCT {spec.key[0]}) FILTER (WHERE NOT ({missing}))" if spec.key else f"count(*) FILTER (WHERE NOT ({missing}))"
+        parts.append(f"SELECT '{spec.name}' AS table_name, count(*) AS query_rows, count(*) FILTER (WHERE {missing}) AS missing_rows, "
+                     f"count(*) FILTER (WHERE NOT ({missing})) - {stored} AS repeated_rows, {stored} AS stored_rows FROM ({rows})")
+    return " UNION ALL ".join(parts)
+
+
+# Which of a play id's rows is stored is free, so this holds where they agree in start_time.
+WAREHOUSE_RUN_KEYED_SQL = _keyed_sql()
+
+
 def load_fact_append(spark: SparkSession, root: str) -> DataFrame:
-    """Two batches of fact rows (split by landing time) appended by position."""
+    """Two batches of fact rows (split by landing time) appended by position.
+
+    A batch that breaks the table's rules adds nothing and is noted in ``load_record``.
+    """
     use_utc(spark)
     database = _fresh_database(spark, "fact-append")
     events = tables.listen_events(spark, root)
@@ -416,48 +450,53 @@ def load_fact_append(spark: SparkSession, root: str) -> DataFrame:
     for before in (True, False):
         batch = star.warehouse_songplays(star.stage_events(_before_cutoff(events, before)),
                                          staged_songs)
-        catalog.load_append(spark, batch, database, "songplays")
+        catalog.try_load(spark, catalog.load_append, batch, database, "songplays")
     return spark.table(catalog.qualified(database, "songplays"))
 
 
-LOAD_FACT_APPEND_SQL = WAREHOUSE_SONGPLAYS_SQL
-
-
-def _users_loads(spark: SparkSession, root: str, replace: bool) -> DataFrame:
+def _users_loads(spark: SparkSession, root: str, second_load) -> DataFrame:
     use_utc(spark)
     database = _fresh_database(spark, "users-load")
     events = tables.listen_events(spark, root)
-    first = star.warehouse_users(star.stage_events(_before_cutoff(events, True)))
-    second = star.warehouse_users(star.stage_events(_before_cutoff(events, False)))
-    catalog.load_replace(spark, first, database, "users")
-    if replace:
-        catalog.load_replace(spark, second, database, "users")
-    else:
-        catalog.load_append(spark, second, database, "users")
+    for before, load in ((True, catalog.load_replace), (False, second_load)):
+        users = star.warehouse_users(star.stage_events(_before_cutoff(events, before)))
+        catalog.try_load(spark, load, users, database, "users")
     return spark.table(catalog.qualified(database, "users"))
 
 
 def load_dimension_replace(spark: SparkSession, root: str) -> DataFrame:
-    """The users table after a second load replaced the first one."""
-    return _users_loads(spark, root, replace=True)
+    """The users table after a second load replaced the first one; a failed load changes nothing."""
+    return _users_loads(spark, root, catalog.load_replace)
 
 
 def load_dimension_append(spark: SparkSession, root: str) -> DataFrame:
-    """The users table after a second load was appended to the first one."""
-    return _users_loads(spark, root, replace=False)
+    """The users table after a second load was appended to the first one; a failed load adds nothing."""
+    return _users_loads(spark, root, catalog.load_append)
+
 
+_CUT_SQL = "file_time < TIMESTAMPTZ '2020-01-15 00:00:00+00'"
 
-def _users_sql(cond: str) -> str:
-    return (f"SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level "
-            f"FROM ({STAGED_EVENTS_SQL.replace('FROM listen_events', 'FROM listen_events WHERE ' + cond)}) "
-            f"WHERE page = 'NextSong'")
 
+def _batch_sql(query: str, cond: str) -> str:
+    return query.replace("FROM listen_events", f"FROM listen_events WHERE {cond}")
 
-_CUT_SQL = "file_time < TIMESTAMPTZ '2020-01-15 00:00:00+00'"
-LOAD_DIMENSION_REPLACE_SQL = _users_sql(f"NOT ({_CUT_SQL})")
-LOAD_DIMENSION_APPEND_SQL = f"{_users_sql(_CUT_SQL)} UNION ALL {_users_sql(f'NOT ({_CUT_SQL})')}"
+
+def _if_sound(batch: str, *required: str) -> str:
+    """The batch's rows, or none if a required column is NULL in any."""
+    missing = " OR ".join(f"{c} IS NULL" for c in required)
+    return f"SELECT * FROM ({batch}) WHERE NOT EXISTS (SELECT 1 FROM ({batch}) WHERE {missing})"
 
 
+_FACT_BATCHES_SQL = [_if_sound(_batch_sql(WAREHOUSE_SONGPLAYS_SQL, cond), "playid", "start_time", "userid")
+                     for cond in (_CUT_SQL, f"NOT ({_CUT_SQL})")]
+LOAD_FACT_APPEND_SQL = " UNION ALL ".join(_FACT_BATCHES_SQL)
+_FIRST_USERS_SQL, _SECOND_USERS_SQL = [_if_sound(_batch_sql(WAREHOUSE_USERS_SQL, cond), "userid")
+                                       for cond in (_CUT_SQL, f"NOT ({_CUT_SQL})")]
+LOAD_DIMENSION_APPEND_SQL = f"{_FIRST_USERS_SQL} UNION ALL {_SECOND_USERS_SQL}"
+# The first load's rows stay only where the second fails.
+LOAD_DIMENSION_REPLACE_SQL = (f"{_SECOND_USERS_SQL} UNION ALL SELECT * FROM ({_FIRST_USERS_SQL}) WHERE EXISTS "
+                              f"(SELECT 1 FROM ({_batch_sql(WAREHOUSE_USERS_SQL, f'NOT ({_CUT_SQL})')}) WHERE userid IS NULL)")
+
 
 # ---------------------------------------------------------------------------
 # Reruns after new files land
@@ -486,139 +525,134 @@ def warehouse_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     """A first run over the inputs, then a rerun whose staging also holds the landed files.
 
     The rerun replaces staging, appends only plays whose id is not stored yet
-    and rebuilds the dimensions.  Invalid landed lines are quarantined.  A new play
-    without a user id stops the rerun, as in any load of the fact.  Returns each star
-    table's rows before and after the rerun.
+    and rebuilds the dimensions.  Invalid landed lines are quarantined, and rows without a
+    required value are set aside.  Returns each star table's rows before and after the rerun.
     """
     use_utc(spark)
-    location = scratch_folder(spark, "warehouse-rerun")
-    database = location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    songs = tables.song_records(spark, root)
-    events = tables.listen_events(spark, root)
-    run_warehouse(spark, songs, events, database, location)
+    database = _fresh_database(spark, "warehouse-rerun")
+    songs = star.stage_songs(tables.song_records(spark, root))
+    events = star.stage_events(tables.listen_events(spark, root))
+    stage_inputs(spark, songs, events, database)
+    star_loads.load_star(spark, database, unique_keys=False, run="first")
     before = catalog.table_counts(spark, database, STAR_NAMES).collect()
     new_songs, new_events = landed_staging(spark, tables.landing_lines(spark, root),
                                            tables.log_jsonpaths(spark, root), database)
-    run_warehouse_staged(spark, star.stage_songs(songs).unionByName(new_songs),
-                         star.stage_events(events).unionByName(new_events), database)
+    stage_inputs(spark, songs.unionByName(new_songs), events.unionByName(new_events.distinct()), database)
+    star_loads.load_star(spark, database, unique_keys=False, run="second")
     after = {r["table_name"]: r["rows"] for r in
              catalog.table_counts(spark, database, STAR_NAMES).collect()}
     rows = [(r["table_name"], r["rows"], after[r["table_name"]]) for r in before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
-_ALL_EVENTS_SQL = f"({STAGED_EVENTS_SQL}) UNION ALL BY NAME ({ingest.STAGE_LOG_FILES_BY_PATHS_SQL})"
+_ALL_EVENTS_SQL = f"({STAGED_EVENTS_SQL}) UNION ALL BY NAME (SELECT DISTINCT * FROM ({ingest.STAGE_LOG_FILES_BY_PATHS_SQL}))"
 _ALL_SONGS_SQL = f"({STAGED_SONGS_SQL}) UNION ALL BY NAME ({ingest.STAGE_SONG_FILES_SQL})"
-_FACT_2_SQL = songplays_sql(_ALL_EVENTS_SQL, _ALL_SONGS_SQL)
-_FACT_AFTER_SQL = (f"SELECT * FROM ({WAREHOUSE_SONGPLAYS_SQL}) UNION ALL SELECT * FROM ({_FACT_2_SQL}) "
-                   f"WHERE playid NOT IN (SELECT playid FROM ({WAREHOUSE_SONGPLAYS_SQL}) "
-                   f"WHERE playid IS NOT NULL)")
-
-WAREHOUSE_RERUN_APPEND_SQL = f"""
-SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({WAREHOUSE_SONGPLAYS_SQL})) AS rows_before,
-       (SELECT count(*) FROM ({_FACT_AFTER_SQL})) AS rows_after
-UNION ALL SELECT 'users', (SELECT count(*) FROM ({WAREHOUSE_USERS_SQL})),
-       (SELECT count(*) FROM (SELECT DISTINCT userid, firstname, lastname, gender, level
-                              FROM ({_ALL_EVENTS_SQL}) WHERE page = 'NextSong'))
-UNION ALL SELECT 'songs', (SELECT count(*) FROM ({WAREHOUSE_SONGS_SQL})),
-       (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration
-                              FROM ({_ALL_SONGS_SQL})))
-UNION ALL SELECT 'artists', (SELECT count(*) FROM ({WAREHOUSE_ARTISTS_SQL})),
-       (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
-                                     artist_latitude, artist_longitude FROM ({_ALL_SONGS_SQL})))
-UNION ALL SELECT 'time', (SELECT count(*) FROM ({WAREHOUSE_SONGPLAYS_SQL})),
-       (SELECT count(*) FROM ({_FACT_AFTER_SQL}))
-"""
+_PLAY_HOLDS = "playid IS NOT NULL AND start_time IS NOT NULL AND userid IS NOT NULL"
+_FACT_1_SQL = f"SELECT * FROM ({WAREHOUSE_SONGPLAYS_SQL}) WHERE {_PLAY_HOLDS}"
+_FACT_AFTER_SQL = (f"{_FACT_1_SQL} UNION ALL SELECT * FROM ({songplays_sql(_ALL_EVENTS_SQL, _ALL_SONGS_SQL)}) "
+                   f"WHERE {_PLAY_HOLDS} AND playid NOT IN (SELECT playid FROM ({_FACT_1_SQL}))")
+
+
+def _rerun_row_sql(name: str, before: str, after: str, required: str) -> str:
+    counts = ", ".join(f"(SELECT count(*) FROM ({q}) WHERE {required} IS NOT NULL)" for q in (before, after))
+    return f"SELECT '{name}', {counts}"
+
+
+WAREHOUSE_RERUN_APPEND_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _rerun_row_sql("songplays", _FACT_1_SQL, _FACT_AFTER_SQL, "playid"),
+    _rerun_row_sql("users", WAREHOUSE_USERS_SQL, WAREHOUSE_USERS_SQL.replace(STAGED_EVENTS_SQL, _ALL_EVENTS_SQL), "userid"),
+    _rerun_row_sql("songs", WAREHOUSE_SONGS_SQL, WAREHOUSE_SONGS_SQL.replace(STAGED_SONGS_SQL, _ALL_SONGS_SQL), "songid"),
+    _rerun_row_sql("artists", WAREHOUSE_ARTISTS_SQL, WAREHOUSE_ARTISTS_SQL.replace(STAGED_SONGS_SQL, _ALL_SONGS_SQL),
+                   "artistid"),
+    _rerun_row_sql("time", _FACT_1_SQL, _FACT_AFTER_SQL, "start_time"),
+]) + ") AS t(table_name, rows_before, rows_after)"
+
+
+# ---------------------------------------------------------------------------
+# The hourly schedule
+# ---------------------------------------------------------------------------
+
+HOURLY_SCHEMA = ("run_hour timestamp, files bigint, lines bigint, rejected bigint, plays_refused bigint, "
+                 "plays_added bigint")
 
 
 def run_hourly_load(spark: SparkSession, lines: DataFrame, jsonpaths: DataFrame, database: str,
-                    hour_start: str) -> int:
+                    hour_start) -> tuple:
     """One scheduled run: stage the log files that landed in ``[hour_start, +1 hour)`` and
-    append their plays whose id is not stored yet.  Returns the plays added.
+    append their plays whose id is not stored yet.  Returns a row of ``HOURLY_SCHEMA``.
 
-    Everything is computed and validated before any table changes: the lines'
-    verdicts and the fact batch are materialized first, then staging_events and
-    its quarantine are replaced and the batch appended.  A run that fails on
-    data changes nothing, and a rerun of the same hour adds nothing.
+    Everything is computed and checked before any table changes: the lines'
+    verdicts and the fact batch are written to shared storage first.  Rejected lines go to
+    the quarantine, plays without a required value are set aside under the hour's name.
+    A run that fails changes no play, and a rerun of the same hour adds none.
     """
     use_utc(spark)
-    start = F.lit(hour_start).cast("timestamp")
+    start = F.lit(str(hour_start)).cast("timestamp")
     window = lines.where((F.col("file_time") >= start)
                          & (F.col("file_time") < start + F.expr("INTERVAL 1 HOUR")))
-    checked = ingest.checked_events(landing.under(window, landing.LOG_PREFIX),
-                                    ingest.event_paths("paths", jsonpaths))
-    verdicts, verdict_folder = materialize(checked, "hourly-verdicts")
-    staged_events = landing.staged(verdicts, ingest.STAGING_EVENTS)
-    staged_songs = spark.table(catalog.qualified(database, "staging_songs"))
-    stored = spark.table(catalog.qualified(database, "songplays")).select("playid").distinct()
-    fact = star.warehouse_songplays(staged_events, staged_songs)
-    fresh = fact.join(stored, "playid", "left_anti").select(*fact.columns)
-    batch, rows, batch_folder = catalog.validated_batch(fresh, STAR_SPECS["songplays"])
-    ingest.stage_landed(spark, verdicts, ingest.STAGING_EVENTS, database)
-    batch.write.insertInto(catalog.qualified(database, "songplays"), overwrite=False)
+    spec, staging = STAR_SPECS["songplays"], ingest.STAGING_EVENTS
+    verdicts, verdict_folder = materialize(
+        ingest.checked_events(window, ingest.event_paths("paths", jsonpaths)), "hourly-verdicts")
+    plays = landing.staged(verdicts, staging).where(F.col("page") == PLAY_PAGE)
+    # A play lacks its id or start time exactly if the session or the event time is missing.
+    refused = F.col("sessionid").isNull() | F.col("ts").isNull() | F.col("userid").isNull()
+    counts = verdicts.agg(
+        F.count_distinct("path"), F.count(F.lit(1)), F.count_if(F.col("reason").isNotNull()),
+        F.count_if(F.col("reason").isNull() & ~F.col("blank") & (F.col("page") == PLAY_PAGE) & refused)).first()
+    fact = star.warehouse_songplays(plays.where(~refused), spark.table(catalog.qualified(database, "staging_songs")))
+    stored = spark.table(catalog.qualified(database, spec.name)).select("playid").distinct()
+    batch, batch_folder = materialize(fact.join(stored, "playid", "left_anti").select(*fact.columns), "hourly-plays")
+    catalog.checked_rows(batch, spec)
+    added = batch.agg(F.count_distinct("playid")).first()[0]
+    catalog.load_replace(spark, landing.staged(verdicts, staging), database, staging.name)
+    ingest.store_quarantine(spark, verdicts, staging, database)
+    star_loads.store_set_aside(spark, database, str(hour_start), [plays.where(refused).select(
+        F.lit(spec.name).alias("table_name"), F.lit(star_loads.MISSING).alias("reason"),
+        F.to_json(F.struct(*staging.names)).alias("record"))])
+    if added:
+        batch.write.insertInto(catalog.qualified(database, spec.name))
     discard(spark, batch_folder)
     discard(spark, verdict_folder)
-    return rows
-
+    return (hour_start, *counts, added)
 
-def hourly_replay(stored_fact: DataFrame, staged_songs: DataFrame, lines: DataFrame,
-                  jsonpaths: DataFrame) -> DataFrame:
-    """What replaying the hourly runs in hour order adds, computed in one distributed pass.
 
-    A landed play is appended by the run of its file's landing hour exactly
-    when its play id is neither stored before the first run nor carried by a
-    play of an earlier hour; plays of one hour sharing a new id are all
-    appended.  So per play id only the earliest landing hour counts, which is
-    an aggregation, not a loop over runs.  New plays without a user id are counted too,
-    although :func:`run_hourly_load` refuses an hour that holds one.
-    """
-    logs = landing.under(lines, landing.LOG_PREFIX).withColumn(
-        "_hour", F.date_trunc("hour", "file_time"))
-    per_hour = logs.groupBy("_hour").agg(F.count_distinct("path").alias("files"),
-                                         F.count(F.lit(1)).alias("lines"))
-    rejected = (ingest.checked_events(logs, ingest.event_paths("keys"))
-                .where(F.col("reason").isNotNull())
-                .groupBy(F.date_trunc("hour", "file_time").alias("_hour"))
-                .agg(F.count(F.lit(1)).alias("rejected")))
-    checked = landing.check_lines(logs, ingest.STAGING_EVENTS,
-                                  ingest.event_paths("paths", jsonpaths))
-    staged = checked.where(~F.col("blank") & F.col("reason").isNull()).withColumn(
-        "_hour", F.date_trunc("hour", "file_time"))
-    fact = star.warehouse_songplays(staged, staged_songs, carry=("_hour",))
-    stored = stored_fact.select("playid").where(F.col("playid").isNotNull()).distinct()
-    fresh = fact.join(stored, "playid", "left_anti")
-    first = fresh.groupBy("playid").agg(F.min("_hour").alias("_first"))
-    added = (fresh.join(first, "playid").where(F.col("_hour") == F.col("_first"))
-             .groupBy("_hour").agg(F.count(F.lit(1)).alias("plays_added")))
-    out = per_hour.join(rejected, "_hour", "left").join(added, "_hour", "left")
-    return out.select(F.col("_hour").alias("run_hour"), "files", "lines",
-                      F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-                      F.coalesce("plays_added", F.lit(0)).cast("long").alias("plays_added"))
+def landed_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every landing of a log file, growing files with each of their landings."""
+    return landing.under(tables.landing_lines(spark, root).unionByName(tables.log_redeliveries(spark, root)),
+                         landing.LOG_PREFIX)
 
 
 def hourly_window_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing hour of log files: files, lines, rejected lines and plays the run adds."""
-    events = star.stage_events(tables.listen_events(spark, root))
+    """The hourly schedule replayed: one run after another for each hour in which log files landed."""
+    use_utc(spark)
+    database = _fresh_database(spark, "hourly")
     songs = star.stage_songs(tables.song_records(spark, root))
-    return hourly_replay(star.warehouse_songplays(events, songs), songs,
-                         tables.landing_lines(spark, root), tables.log_jsonpaths(spark, root))
-
-
+    catalog.load_replace(spark, songs, database, "staging_songs")
+    fact = star.warehouse_songplays(star.stage_events(tables.listen_events(spark, root)), songs)
+    fact.write.insertInto(catalog.qualified(database, "songplays"))
+    lines, folder = materialize(landed_log_lines(spark, root), "landed-lines")
+    paths = tables.log_jsonpaths(spark, root)
+    hours = [r[0] for r in lines.select(F.date_trunc("hour", "file_time").alias("h")).distinct().orderBy("h").collect()]
+    rows = [run_hourly_load(spark, lines, paths, database, hour) for hour in hours]
+    discard(spark, folder)
+    return spark.createDataFrame(rows, HOURLY_SCHEMA)
+
+
+_LANDED_LINES_SQL = "(SELECT * FROM landing_lines UNION ALL BY NAME SELECT * FROM log_redeliveries)"
+_HOURLY_CHECKED_SQL = ingest._EVENTS_BY_LIST.replace("FROM landing_lines", f"FROM {_LANDED_LINES_SQL}")
 _HOUR_SQL = "date_trunc('hour', file_time AT TIME ZONE 'UTC')"
-_LANDED_STAGED_WITH_HOUR = (
-    f"SELECT v.*, {_HOUR_SQL} AS h FROM ({ingest._EVENTS_BY_LIST}) WHERE NOT blank AND reason IS NULL")
-_LANDED_FACT_SQL = songplays_sql(_LANDED_STAGED_WITH_HOUR, STAGED_SONGS_SQL, carry=", p.h")
+_HOURLY_FACT_SQL = songplays_sql(f"SELECT v.*, {_HOUR_SQL} AS h FROM ({_HOURLY_CHECKED_SQL}) WHERE NOT blank AND reason IS NULL",
+                                 f"SELECT * FROM ({STAGED_SONGS_SQL}) LIMIT 0", carry=", p.h")
 
 HOURLY_WINDOW_LOADS_SQL = f"""
-WITH ll AS (SELECT path, {_HOUR_SQL} AS h FROM landing_lines WHERE starts_with(path, 'log_data/')),
-ph AS (SELECT h, count(DISTINCT path) AS files, count(*) AS lines FROM ll GROUP BY h),
-rj AS (SELECT {_HOUR_SQL} AS h, count(*) AS n FROM ({ingest._EVENTS_BY_KEYS})
-       WHERE reason IS NOT NULL GROUP BY 1),
-fr AS (SELECT * FROM ({_LANDED_FACT_SQL})
-       WHERE playid IS NULL OR playid NOT IN (SELECT playid FROM ({WAREHOUSE_SONGPLAYS_SQL})
-                                               WHERE playid IS NOT NULL)),
-fa AS (SELECT fr.h, count(*) AS n FROM fr JOIN (SELECT playid, min(h) AS fh FROM fr GROUP BY 1) f
-       ON fr.playid = f.playid AND fr.h = f.fh GROUP BY 1)
-SELECT ph.h AS run_hour, ph.files, ph.lines, coalesce(rj.n, 0) AS rejected, coalesce(fa.n, 0) AS plays_added
-FROM ph LEFT JOIN rj ON ph.h = rj.h LEFT JOIN fa ON ph.h = fa.h
+WITH ph AS (SELECT {_HOUR_SQL} AS h, count(DISTINCT path) AS files, count(*) AS lines,
+                   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+            FROM ({_HOURLY_CHECKED_SQL}) GROUP BY 1),
+f AS MATERIALIZED ({_HOURLY_FACT_SQL}),
+refused AS (SELECT h, count(*) AS n FROM f WHERE NOT ({_PLAY_HOLDS}) GROUP BY h),
+added AS (SELECT fh, count(*) AS n
+          FROM (SELECT playid, min(h) AS fh FROM f WHERE {_PLAY_HOLDS} AND playid NOT IN
+                (SELECT playid FROM ({WAREHOUSE_SONGPLAYS_SQL}) WHERE playid IS NOT NULL) GROUP BY 1) GROUP BY fh)
+SELECT ph.h AS run_hour, files, lines, rejected, coalesce(refused.n, 0) AS plays_refused, coalesce(added.n, 0) AS plays_added
+FROM ph LEFT JOIN refused ON ph.h = refused.h LEFT JOIN added ON ph.h = added.fh
 """

@@ -87,6 +87,7 @@ INPUT_SCHEMAS = {
     "song_records": SONG_RECORDS_SCHEMA,
     "listen_events": LISTEN_EVENTS_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
+    "log_redeliveries": LANDING_LINES_SCHEMA,
     "log_jsonpaths": LOG_JSONPATHS_SCHEMA,
 }
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("song_records", "listen_events", "landing_lines", "log_jsonpaths")
+TABLES = ("song_records", "listen_events", "landing_lines", "log_redeliveries", "log_jsonpaths")
 
 
 def data_root(scale: str = "sf0.01") -> str:

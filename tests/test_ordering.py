@@ -1,5 +1,5 @@
 """Ordered per-key helpers give the same answer whatever the bucket width, and the
-one-pass hourly replay equals running the hourly loads one hour after another."""
+hourly loads run one after another."""
 
 import datetime as dt
 
@@ -74,9 +74,10 @@ def _log_line(session, ts, song="Blue", user="5"):
             f'"status":200,"ts":{ts},"userAgent":"x","userId":"{user}"}}')
 
 
-def test_hourly_replay_equals_hour_by_hour_runs(spark):
+def test_hourly_runs_add_each_play_once_and_refuse_those_without_a_user(spark):
     # Made-up landed files over three hours: a replayed play, a play repeated in a
-    # later hour, one bad line and one play already stored before the first run.
+    # later hour, one bad line, one play already stored before the first run and one
+    # without a user.
     def at(h, m):
         return dt.datetime(2020, 3, 2, h, m)
 
@@ -88,6 +89,7 @@ def test_hourly_replay_equals_hour_by_hour_runs(spark):
         ("log_data/2020/03/c.json", 1, _log_line(2, 1583020100000), at(3, 10)),
         ("log_data/2020/03/c.json", 2, _log_line(9, 1583020200000), at(3, 10)),
         ("log_data/2020/03/c.json", 3, "", at(3, 10)),
+        ("log_data/2020/03/c.json", 4, _log_line(3, 1583020300000, user=""), at(3, 10)),
     ]
     lines = spark.createDataFrame(rows, LANDING_LINES_SCHEMA)
     paths = spark.createDataFrame(
@@ -102,22 +104,18 @@ def test_hourly_replay_equals_hour_by_hour_runs(spark):
          "ts": F.lit(1583020200000), "userId": F.lit("5"), "song": F.lit("Blue")}))
     stored_fact = star.warehouse_songplays(stored_events, songs)
 
-    replay = {r["run_hour"]: (r["files"], r["lines"], r["rejected"], r["plays_added"])
-              for r in warehouse.hourly_replay(stored_fact, songs, lines, paths).collect()}
-
     location = scratch_folder(spark, "hourly-test")
     database = location.rsplit("/", 1)[-1].replace("-", "_")
     catalog.create_tables(spark, database, location)
     catalog.load_replace(spark, songs, database, "staging_songs")
     catalog.load_append(spark, stored_fact, database, "songplays")
-    added = {}
-    for hour in sorted(replay):
-        added[hour] = warehouse.run_hourly_load(spark, lines, paths, database, str(hour))
-        again = warehouse.run_hourly_load(spark, lines, paths, database, str(hour))
-        assert again == 0
-    assert {h: v[3] for h, v in replay.items()} == added
-    assert replay[at(1, 0)] == (1, 3, 1, 2)
-    assert replay[at(2, 0)][3] == 1 and replay[at(3, 0)][3] == 0
+    runs = [warehouse.run_hourly_load(spark, lines, paths, database, at(h, 0)) for h in (1, 2, 3)]
+    # hour, files, lines, rejected, refused, added
+    assert runs == [(at(1, 0), 1, 3, 1, 0, 1), (at(2, 0), 1, 1, 0, 0, 1), (at(3, 0), 1, 4, 0, 1, 0)]
+    assert warehouse.run_hourly_load(spark, lines, paths, database, at(3, 0)) == runs[2]
+    assert warehouse.run_hourly_load(spark, lines, paths, database, at(1, 0))[5] == 0
+    aside = spark.table(f"{database}.set_aside").collect()
+    assert [(r["table_name"], r["reason"], r["run"]) for r in aside] == [("songplays", "missing", str(at(3, 0)))]
     assert ingest.quarantine(lines).count() == 1
 
 

@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from encore.plans import ingest, journeys, lake, matching, merges, reports, similarity, warehouse
+from encore.plans import (ingest, journeys, lake, lake_updates, matching, merges, reports, similarity,
+                          warehouse)
 from encore.operators.quality import DataQualityError
 from tests.compare import assert_same
 
@@ -41,6 +42,16 @@ PAIRS = [
     (warehouse.check_not_empty, warehouse.CHECK_NOT_EMPTY_SQL),
     (warehouse.star_quality_report, warehouse.STAR_QUALITY_REPORT_SQL),
     (warehouse.hourly_window_loads, warehouse.HOURLY_WINDOW_LOADS_SQL),
+    (warehouse.warehouse_run_keyed, warehouse.WAREHOUSE_RUN_KEYED_SQL),
+    (warehouse.load_dimension_replace, warehouse.LOAD_DIMENSION_REPLACE_SQL),
+    (warehouse.load_dimension_append, warehouse.LOAD_DIMENSION_APPEND_SQL),
+    (warehouse.load_fact_append, warehouse.LOAD_FACT_APPEND_SQL),
+    (warehouse.warehouse_rerun_append, warehouse.WAREHOUSE_RERUN_APPEND_SQL),
+    (lake_updates.rematch_late_songs, lake_updates.REMATCH_LATE_SONGS_SQL),
+    (lake_updates.erase_listeners, lake_updates.ERASE_LISTENERS_SQL),
+    (ingest.scan_song_json, ingest.SCAN_SONG_JSON_SQL),
+    (ingest.scan_log_json, ingest.SCAN_LOG_JSON_SQL),
+    (ingest.landed_schema_drift, ingest.LANDED_SCHEMA_DRIFT_SQL),
     (reports.weekday_hour_plays, reports.WEEKDAY_HOUR_PLAYS_SQL),
     (reports.plays_per_hour, reports.PLAYS_PER_HOUR_SQL),
     (reports.level_mix_by_month, reports.LEVEL_MIX_BY_MONTH_SQL),
@@ -81,15 +92,8 @@ PAIRS = [
     (similarity.artist_name_clusters, similarity.ARTIST_NAME_CLUSTERS_SQL),
 ]
 
-# Loads into warehouse tables: the odd tables hold plays whose required
-# columns are NULL, which a load must refuse.
-LOADS = [
-    (warehouse.load_dimension_replace, warehouse.LOAD_DIMENSION_REPLACE_SQL),
-    (warehouse.load_dimension_append, warehouse.LOAD_DIMENSION_APPEND_SQL),
-    (warehouse.warehouse_run, warehouse.WAREHOUSE_RUN_SQL),
-    (warehouse.load_fact_append, warehouse.LOAD_FACT_APPEND_SQL),
-    (warehouse.warehouse_rerun_append, warehouse.WAREHOUSE_RERUN_APPEND_SQL),
-]
+# The odd tables hold plays whose required columns are NULL, which a plain run must refuse.
+LOADS = [(warehouse.warehouse_run, warehouse.WAREHOUSE_RUN_SQL)]
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS + LOADS, ids=lambda x: getattr(x, "__name__", "sql"))
