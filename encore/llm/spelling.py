@@ -2,10 +2,10 @@
 
 Two words are near if they differ by one inserted, deleted or replaced character.  To find
 such pairs, the shorter word (or either of two of one length) gives two disjoint chunks, its
-halves, and the other gives its grams of the same size.  One edit leaves a chunk whole: the
-first in its place, or the second moved by the difference in length.  So near words meet in
-a join on one chunk, and each candidate is then verified.  Everything runs on built-in
-functions.
+halves, and the other gives its grams at the places where they can lie.  One edit leaves a
+chunk whole: the first in its place, or the second moved by the difference in length.  It
+also leaves a half of the chunk that it hits.  So near words meet in a join on both, and each
+candidate is then verified.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -37,32 +37,30 @@ def count_words(words: DataFrame, shortest: int, fewest: int) -> DataFrame:
             .where(F.col("n") >= fewest))
 
 
-def _chunk(size: Column, slot: int, gram: Column) -> Column:
-    """The join key: the size of the word that gives the chunks, which of the two, and its text."""
-    return F.struct(size.alias("size"), F.lit(slot).alias("slot"), gram.alias("gram"))
+def _left_whole(size: Column) -> Column:
+    """The join keys of ``word`` as, or against, one of ``size`` characters that gives the chunks.
+
+    One for each half of each chunk that an edit can hit: what stands before it, unmoved, and
+    what stands behind it, counted from the word's end.
+    """
+    word, length = F.col("word"), F.length("word")
+    first = F.ceil(size / 2).cast("int")
+    cuts = [F.lit(0), F.ceil(first / 2).cast("int"), first, first + F.ceil((size - first) / 2).cast("int"), size]
+    return F.array(*[F.struct(size.alias("size"), F.lit(hit).alias("hit"), F.concat(
+        F.substring(word, F.lit(1), before), F.substring(word, length - size + behind + 1, length)).alias("rest"))
+        for hit, (before, behind) in enumerate(zip(cuts, cuts[1:]))])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of near words once: ``word``, ``n`` and ``other``, ``other_n``."""
-    word, length = F.col("word"), F.length("word")
-    half = F.ceil(length / 2).cast("int")
-    chunks = words.select("word", "n", F.explode(F.array(
-        _chunk(length, 0, F.substring(word, F.lit(1), half)),
-        _chunk(length, 1, F.substring(word, half + 1, length)))).alias("key"))
-
-    def grams(size: Column) -> list[Column]:
-        # Of a word as long as the other or one longer: unmoved, and moved by the difference.
-        first = F.ceil(size / 2).cast("int")
-        return [_chunk(size, 0, F.substring(word, F.lit(1), first)),
-                _chunk(size, 1, F.substring(word, length - size + first + 1, length))]
-
-    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.array(
-        *grams(length), *grams(length - 1))).alias("key"))
-    longer = F.length("other") > length
-    # A pair that meets in both chunks counts in the first.
-    once = (F.col("key.slot") == 0) | (F.substring(word, F.lit(1), half) != F.substring("other", F.lit(1), half))
-    return (chunks.join(others, "key").where((longer | (F.col("word") < F.col("other"))) & once)
-            .where(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n"))
+    length = F.length("word")
+    chunks = words.select("word", "n", F.explode(_left_whole(length)).alias("key"))
+    grams = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(
+        F.concat(_left_whole(length), _left_whole(length - 1))).alias("key"))
+    once = (F.length("other") > length) | (F.col("word") < F.col("other"))
+    # An edit between two parts, or in a run of one letter, is found in both.
+    return (chunks.join(grams, "key").where(once).where(F.levenshtein("word", "other", 1) == 1)
+            .select("word", "n", "other", "other_n").distinct())
 
 
 def spelling_variants(words: DataFrame, factor: int = 10) -> DataFrame:
