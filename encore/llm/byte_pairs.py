@@ -15,10 +15,10 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,12 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 WORD_CHARACTER = regex.compile(r"[\p{L}\p{N}]")
 # No piece depends on more than this many characters behind it.
 PIECE_LOOKAHEAD = 3
-TEXT_SLICE = 1 << 16
-# Pieces kept with their tokens, and the length up to which they are.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
-# Tokens after which a batch of rows is handed on.
-BATCH_TOKENS = 1 << 21
+TEXT_SLICE = 1 << 18
+# Bytes up to which pieces are merged together, many at a time, and remembered; how many are.
+SHORT, REMEMBERED = 64, 400_000
+# Pieces that are looked up together, and bytes of text after which a batch of rows is handed on.
+PIECES_AT_ONCE, BATCH_BYTES = 1 << 18, 4 << 20
+NEVER = np.iinfo(np.int32).max
 
 
 def sufficient_lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
@@ -62,7 +63,7 @@ def sufficient_lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
 
 
 class Encoder(dict):
-    """Text to token ids; remembers the ids of short pieces.
+    """Text to token ids; maps pieces seen before to theirs, as packed 32-bit numbers.
 
     ``specials`` tells whether the names of special tokens inside a text are those tokens
     or plain text.
@@ -73,13 +74,16 @@ class Encoder(dict):
         ids = spec["model"]["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.ranks = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
-        self.symbols = [ids[c] for c, _ in sorted(BYTE_OF.items(), key=lambda pair: pair[1])]
+        self.symbols = np.array([ids[c] for c, _ in sorted(BYTE_OF.items(), key=lambda pair: pair[1])], np.int64)
+        # The merge list once more, sorted by pair for lookups of many.
+        rules = np.array([(a << 32 | b, *found) for (a, b), found in self.ranks.items()], np.int64).reshape(-1, 3)
+        self.pairs, self.order, self.made = rules[np.argsort(rules[:, 0])].T.copy()
         self.lengths = {i: len(token) for token, i in ids.items()}
         # Every byte is one character in the vocabulary, so lengths agree.
         self.lookahead = sufficient_lookahead((a, b) for a, b in merges)
         self.window = 4 * (self.lookahead + max(self.lengths.values()))
         names = {t["content"]: t["id"] for t in spec["added_tokens"]} if specials else {}
-        self.special = names
+        self.special = {name: np.int32(i).tobytes() for name, i in names.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.splitter = Tokenizer.from_str(vocabulary).pre_tokenizer
         self.seen: set[str] = set()
@@ -87,7 +91,7 @@ class Encoder(dict):
 
     def merged(self, data: bytes) -> list[int]:
         """The tokens of ``data`` taken alone: the first pair of the list merges first, then the leftmost."""
-        ids: list[int] = [self.symbols[b] for b in data]
+        ids: list[int] = self.symbols[np.frombuffer(data, np.uint8)].tolist()
         ranks = self.ranks
         queue = [(*found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := ranks.get(pair))]
         if not queue:
@@ -123,13 +127,50 @@ class Encoder(dict):
             start += end
         yield self.merged(data[start:])
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = list(chain.from_iterable(self.stream(piece.encode())))
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def _merged_together(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed tokens of each of many short pieces, one rank of each merged in a round."""
+        ids = self.symbols[np.frombuffer(b"".join(pieces), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        ended = []
+        while len(ids):
+            pair = ids[:-1] << 32 | ids[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            listed = (self.pairs[at] == pair) & (piece[1:] == piece[:-1])
+            rank = np.append(np.where(listed, self.order[at], NEVER), NEVER)
+            starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
+            going = lowest < NEVER
+            ended.append((piece[~going], ids[~going]))
+            hits = np.flatnonzero(going & (rank == lowest))
+            # In a run of one symbol every second pair is free.
+            run = np.append(True, hits[1:] != hits[:-1] + 1)[:len(hits)]
+            hits = hits[(hits - np.maximum.accumulate(np.where(run, hits, 0))) % 2 == 0]
+            ids[hits] = self.made[at[hits]]
+            going[hits + 1] = False
+            ids, piece = ids[going], piece[going]
+        owner, ids = (np.concatenate(part) for part in zip(*ended, strict=True))
+        order = np.argsort(owner, kind="stable")
+        packed, ends = ids[order].astype(np.int32).tobytes(), 4 * np.searchsorted(owner[order], np.arange(len(pieces) + 1))
+        yield from (packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+
+    def _look_up(self, waiting: list[tuple[list, list[str]]]) -> None:
+        """Append to each list the tokens of its pieces."""
+        new = set().union(*[pieces for _, pieces in waiting]) - self.keys()
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = set().union(*[pieces for _, pieces in waiting])
+        self.update(self.special)
+        data = {piece: piece.encode() for piece in new - self.special.keys()}
+        short = [piece for piece, b in data.items() if len(b) <= SHORT]
+        if short:
+            self.update(zip(short, self._merged_together([data[p] for p in short]), strict=True))
+        long = data.keys() - self.keys()
+        for piece in long:
+            self[piece] = b"".join(np.array(ids, np.int32).tobytes() for ids in self.stream(data[piece]))
+        for ids, pieces in waiting:
+            ids.append(b"".join(map(self.__getitem__, pieces)))
+        for piece in long:
+            del self[piece]
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
         at = 0
@@ -155,19 +196,30 @@ class Encoder(dict):
                 self.newer.add(c)
         return not self.newer.isdisjoint(text)
 
-    def _plain(self, text: str) -> Iterator[np.ndarray]:
-        # Unicode tables differ in their newest characters: the library itself splits such texts.
-        split = ([[text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]] if self._newer(text)
-                 else self._pieces(text))
-        for pieces in split:
-            yield np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The token ids of a text; a null text has none."""
-        parts = self.special_pattern.split(text or "") if self.special_pattern else [text or ""]
-        ids = [ids for part in parts if part
-               for ids in ([np.array([self.special[part]], np.int32)] if part in self.special else self._plain(part))]
-        return np.concatenate(ids) if ids else np.empty(0, np.int32)
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """The text's pieces, in lists of bounded length."""
+        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+            if part in self.special:
+                yield [part]
+            elif self._newer(part):
+                # Unicode tables differ in their newest characters: the library itself splits such texts.
+                yield [part[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(part)]
+            else:
+                yield from self._pieces(part)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The token ids of each text; a null text has none."""
+        ids: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for own, text in zip(ids, texts, strict=True):
+            for pieces in self._split(text or ""):
+                waiting.append((own, pieces))
+                size += len(pieces)
+                if size >= PIECES_AT_ONCE:
+                    self._look_up(waiting)
+                    waiting, size = [], 0
+        self._look_up(waiting)
+        return [np.frombuffer(b"".join(own), np.int32) for own in ids]
 
 
 def token_bytes(vocabulary: str) -> pa.Array:
@@ -193,6 +245,17 @@ def decoded(table: pa.Array, ids: np.ndarray, step: int = TEXT_SLICE) -> Iterato
     yield state.decode(b"", final=True)
 
 
+def text_parts(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of a part have about ``most`` bytes; one longer text is a part."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + most, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text", specials: bool = True) -> DataFrame:
     """Add ``tokens``: the ids of each whole text, as an array.
 
@@ -204,15 +267,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text", sp
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, specials)
         for batch in batches:
-            texts, first, ids, size = batch.column(len(kept)), 0, [], 0
-            for row in range(len(texts)):
-                ids.append(encoder.encode(texts[row].as_py()))
-                size += len(ids[-1])
-                if size >= BATCH_TOKENS or row == len(texts) - 1:
-                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
-                    yield pa.RecordBatch.from_arrays([*batch.slice(first, len(ids)).columns[:-1], tokens], [*kept, "tokens"])
-                    first, ids, size = row + 1, [], 0
+            for part in text_parts(batch, len(kept), BATCH_BYTES):
+                ids = encoder.encode(part.column(len(kept)).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], [*kept, "tokens"])
 
     rows = docs.select(*kept, F.col(text_column).alias("_text"))
     schema = rows.drop("_text").withColumn("tokens", F.lit(None).cast("array<int>")).schema

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from encore.llm.byte_pairs import Encoder, joined_bytes, read_vocabulary, token_bytes
+from encore.llm.byte_pairs import Encoder, joined_bytes, read_vocabulary, text_parts, token_bytes
 from encore.llm.packed_counts import stored
 
 # Bytes of text after which a block of documents ends.
@@ -77,13 +77,12 @@ class Aligner:
         self.labels = pa.array([f"{i}{sign}" for n, signs in sides for sign in signs for i in range(n)], pa.large_string())
         self.sizes = [n for n, _ in sides]
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Both tokenizers' ids; none if either does not give back the text's bytes."""
-        if text:
-            b = np.array(self.b.encode(text), np.int32)
-            if joined_bytes(self.bytes_b, b) == (" " + text).encode():
-                return self.a.encode(" " + text), b
-        return np.empty(0, np.int32), np.empty(0, np.int32)
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both tokenizers' ids of each text; none where B does not give back the text's bytes."""
+        b = [np.array(ids, np.int32) for ids in self.b.encode([text or "" for text in texts], num_threads=1)]
+        given = [bool(text) and joined_bytes(self.bytes_b, ids) == (" " + text).encode() for text, ids in zip(texts, b, strict=True)]
+        return (self.a.encode([" " + text if kept else None for text, kept in zip(texts, given, strict=True)]),
+                [ids if kept else ids[:0] for ids, kept in zip(b, given, strict=True)])
 
     def _written(self, ids: list[np.ndarray], groups: list[np.ndarray]) -> pa.Array:
         """All tokens as text in the order of groups, side A first."""
@@ -95,10 +94,10 @@ class Aligner:
         order = np.lexsort((side, np.concatenate(groups)))
         return self.labels.take(pa.array(np.concatenate(labels)[order]))
 
-    def align(self, doc_ids: list, texts: list[str | None], block: int) -> pa.RecordBatch:
-        found = [self.tokens(text) for text in texts]
-        ids = [np.concatenate([f[side] for f in found]) for side in (0, 1)]
-        counts = [np.array([len(f[side]) for f in found]) for side in (0, 1)]
+    def align(self, doc_ids: pa.Array, texts: list[str | None], block: int) -> pa.RecordBatch:
+        found = self.tokens(texts)
+        ids = [np.concatenate(side) for side in found]
+        counts = [np.array([len(i) for i in side]) for side in found]
         spans = [starts_and_ends(i, n) for i, n in zip(ids, self.lengths, strict=True)]
         # Both sides end together at the end of each document, so no group or link crosses it.
         groups = groups_of(*spans)
@@ -119,7 +118,7 @@ class Aligner:
         n_groups = [int(groups[0][o + n - 1] - groups[0][o] + 1) if n else 0 for o, n in zip(opened, counts[0], strict=True)]
         links = np.bincount(owner[left], minlength=len(texts))
         return pa.RecordBatch.from_arrays([
-            pa.array(doc_ids, pa.int64()), pa.array([block] * len(texts), pa.int64()), pa.array(counts[0], pa.int64()),
+            doc_ids, pa.array([block] * len(texts), pa.int64()), pa.array(counts[0], pa.int64()),
             pa.array(counts[1], pa.int64()), pa.array(n_groups, pa.int64()), pa.array(links, pa.int64()),
             pa.array([signs[places[a]:max(places[a], places[b] - 1)].decode() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string()),
             pa.ListArray.from_arrays(kinds, pa.array(pairs[at])),
@@ -140,14 +139,9 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_column: str
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = Aligner(vocabulary, model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts, size = [], [], 0
-            for row in range(batch.num_rows):
-                ids.append(batch.column(0)[row].as_py())
-                texts.append(batch.column(1)[row].as_py())
-                size += len(texts[-1] or "")
-                if size >= BLOCK_BYTES or row == batch.num_rows - 1:
-                    yield aligner.align(ids, texts, block)
-                    block, ids, texts, size = block + 1, [], [], 0
+            for part in text_parts(batch, 1, BLOCK_BYTES):
+                yield aligner.align(part.column(0), part.column(1).to_pylist(), block)
+                block += 1
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(align, ALIGNED)
 

@@ -64,8 +64,9 @@ def test_streams_cut_anywhere_give_the_same_tokens(vocabulary, monkeypatch, size
     library, encoder = Tokenizer.from_str(vocabulary), byte_pairs.Encoder(vocabulary)
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2000, 6000))) for _ in range(12)]
-    for text in [*(t or "" for t in odd_texts()), *words, "=" * 5001, " " * 4000 + "a", "\n" * 3000, "ab" * 3000]:
-        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = [*(t or "" for t in odd_texts()), *words, "=" * 5001, " " * 4000 + "a", "\n" * 3000, "ab" * 3000, "aaaaaaa" * 3]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_broken_characters_decode_as_the_library_does(vocabulary):
