@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from encore.plans import (ingest, journeys, lake, matching, merges, reports, scores, similarity,
+from encore.plans import (artists, ingest, journeys, lake, matching, merges, reports, scores, similarity,
                           warehouse)
 from encore.session import build_session
 from encore.sources import tables
@@ -38,7 +38,8 @@ REPORTS = {
         reports.catalogue_duplicate_report, reports.artists_canonical,
         reports.daily_active_users_approx, reports.artist_listeners_approx,
         reports.song_play_quantiles_approx, reports.session_length_quantiles_approx,
-        reports.session_end_reasons,
+        reports.session_end_reasons, artists.artist_royalty_shares,
+        artists.artist_play_share_by_state, artists.catalogue_coverage_by_artist,
         journeys.sessions_by_gap, journeys.level_changes, journeys.users_level_history,
         journeys.next_song_transitions, matching.song_match_rate, matching.profile_match_diff,
         matching.plays_matched_normalized, matching.unmatched_song_titles,

@@ -194,14 +194,18 @@ def key_types(lines: DataFrame, expected: list[str]) -> DataFrame:
 
 
 def typed_log_records(lines: DataFrame) -> DataFrame:
-    """Valid landed log lines as records with the listen_events names and JSON types.
+    """Valid landed lines under log_data/ as records, see :func:`valid_records`."""
+    return valid_records(under(lines, LOG_PREFIX))
 
-    Valid means: under log_data/, non-blank and not quarantined when checked
-    by exact key names.  Values are read with the file types (quoted digits
-    are accepted, as staging accepts them).  One parse per line.
+
+def valid_records(lines: DataFrame) -> DataFrame:
+    """Valid log lines, whatever their path, as records with the listen_events names and JSON types.
+
+    Valid means: non-blank and not quarantined when checked by exact key names.
+    Values are read with the file types (quoted digits are accepted, as staging
+    accepts them).
     """
-    checked = check_lines(under(lines, LOG_PREFIX), STAGING_EVENTS, log_key_paths(),
-                          keep_variant=True)
+    checked = check_lines(lines, STAGING_EVENTS, log_key_paths(), keep_variant=True)
     good = checked.where(~F.col("blank") & F.col("reason").isNull())
     cols = []
     for f in LOG_JSON_SCHEMA.fields:

@@ -1,4 +1,4 @@
-"""Streaming jobs: matched plays, distinct records, session summaries, hourly counts.
+"""Streaming jobs: matched plays, the lake's fact, distinct records, session summaries, hourly counts.
 
 Input: a folder where log files arrive at any depth (the app writes
 ``log_data/<year>/<month>/*.json``), one JSON record per line with the eighteen log keys.
@@ -21,8 +21,11 @@ from encore.functions.casting import has_text
 from encore.functions.time import lake_start_time
 from encore.operators import star
 from encore.operators.plays import PLAY_PAGE
+from encore.plans import lake_updates
 from encore.schemas import LISTEN_EVENTS_SCHEMA, LOG_COLUMNS
 from encore.session import use_utc
+from encore.sources.json_files import as_landed
+from encore.sources.landing import valid_records
 
 # Ship this module's Python functions by value, so executors run them without
 # the package installed.
@@ -93,6 +96,30 @@ def start_incremental_plays(spark: SparkSession, folder: str, staged_songs: Data
                   "incremental_plays")
 
 
+# ---------------------------------------------------------------------------
+# The lake's fact, kept current from the log folders
+# ---------------------------------------------------------------------------
+
+
+def start_lake_songplays(spark: SparkSession, folder: str, songs: DataFrame, output: str,
+                         checkpoint: str) -> StreamingQuery:
+    """Add the plays of newly arrived log files to the stored fact of the lake at ``output``.
+
+    Blank lines and lines that cannot be staged are skipped.  ``songs`` are catalogue records.
+    Each batch appends only rows that the fact does not hold yet and publishes them at once,
+    so records that arrive again and batches repeated after a failure add nothing.
+    """
+    use_utc(spark)
+    lines = as_landed(spark.readStream.option("recursiveFileLookup", "true").text(folder))
+    catalogue = star.lake_songs(songs)
+
+    def add(records: DataFrame, _: int) -> None:
+        lake_updates.add_plays(records.sparkSession, records, catalogue, output)
+
+    return (valid_records(lines).select(*LOG_COLUMNS).writeStream.foreachBatch(add)
+            .option("checkpointLocation", checkpoint).queryName("lake_songplays").trigger(availableNow=True).start())
+
+
 # ---------------------------------------------------------------------------
 # Each distinct record once, across restarts
 # ---------------------------------------------------------------------------

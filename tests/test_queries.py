@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from encore.plans import (ingest, journeys, lake, lake_updates, matching, merges, reports, similarity,
+from encore.plans import (artists, ingest, journeys, lake, lake_updates, matching, merges, reports, similarity,
                           warehouse)
 from encore.operators.quality import DataQualityError
 from tests.compare import assert_same
@@ -72,6 +72,9 @@ PAIRS = [
     (reports.catalogue_duplicate_report, reports.CATALOGUE_DUPLICATE_REPORT_SQL),
     (reports.artists_canonical, reports.ARTISTS_CANONICAL_SQL),
     (reports.session_end_reasons, reports.SESSION_END_REASONS_SQL),
+    (artists.artist_royalty_shares, artists.ARTIST_ROYALTY_SHARES_SQL),
+    (artists.artist_play_share_by_state, artists.ARTIST_PLAY_SHARE_BY_STATE_SQL),
+    (artists.catalogue_coverage_by_artist, artists.CATALOGUE_COVERAGE_BY_ARTIST_SQL),
     (journeys.sessions_by_gap, journeys.SESSIONS_BY_GAP_SQL),
     (journeys.level_changes, journeys.LEVEL_CHANGES_SQL),
     (journeys.users_level_history, journeys.USERS_LEVEL_HISTORY_SQL),

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import star
+from encore.plans import lake
 from encore.schemas import LOG_COLUMNS, SONG_RECORDS_SCHEMA
+from encore.sources import versions
 from encore.streaming import jobs
 
 HOUR = 3_600_000
@@ -84,6 +86,28 @@ def test_late_records_update_their_session(spark, log_tree):
     assert row["span"] == 8500
 
 
+def test_lake_fact_follows_the_log_tree_across_restarts(spark, log_tree):
+    land, folder, output, checkpoint = log_tree
+    songs = spark.createDataFrame([("T1", "A1", None, None, None, "The Examples", 200.0, 1, "S1", "Blue Tram", 2001)],
+                                  SONG_RECORDS_SCHEMA)
+    late = dict(play(START - 40 * 24 * HOUR), status="200")
+
+    def follow():
+        run(jobs.start_lake_songplays(spark, folder, songs, output, checkpoint))
+        plays = lake.read_table(spark, output, "songplays").orderBy("start_time")
+        return [(r.month, r.session_id, r.song_id) for r in plays.collect()]
+
+    land("2018/11/2018-11-01-events.json", play(START), play(START), play(START + 1000, page="Home"))
+    # Lines that the app cut short or filled wrongly, made up for the test.
+    with open(f"{folder}/2018/11/bad.json", "w") as file:
+        file.write('\n{"page": "Next\n{"sessionId": "abc"}\n')
+    assert follow() == [(11, 1, "S1")]
+    land("2018/12/2018-12-01-events.json", play(START), late, play(START + 5, session=2, song="Unlisted"))
+    for _ in range(2):  # the second restart finds no new file
+        assert follow() == [(9, 1, "S1"), (11, 1, "S1"), (11, 2, None)]
+    assert len(versions.versions(spark, output)) == 2
+
+
 def test_open_hours_are_published_and_very_late_records_dropped(spark, log_tree):
     land, folder, output, checkpoint = log_tree
     land("2018/11/a.json", play(START), play(START + 50 * HOUR))
