@@ -41,7 +41,8 @@ def prefix_target_examples(turns: DataFrame) -> DataFrame:
         F.coalesce("turn", F.lit(-(1 << 63))).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"))))
     written = F.transform("turns", lambda t: F.struct(
-        F.concat(F.lit(OPEN), escaped(t["role"]), F.lit(MIDDLE)).alias("head"), escaped(t["text"]).alias("body"),
+        # A role's blanks are escaped too, so the first mark behind it is the template's own.
+        F.concat(F.lit(OPEN), F.replace(escaped(t["role"]), F.lit(" "), F.lit("\\ ")), F.lit(MIDDLE)).alias("head"), escaped(t["text"]).alias("body"),
         (t["role"] == "assistant").alias("reply")))
     conversations = turns.groupBy("conv_id").agg(ordered.alias("turns")).select("conv_id", written.alias("turns"))
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")),

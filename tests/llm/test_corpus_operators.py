@@ -35,6 +35,15 @@ def test_one_example_per_reply_reads_back(spark):
 # Vector search
 
 
+
+def test_roles_that_hold_marks_are_read_back(spark):
+    # Made up: roles that look like parts of the template.
+    turns = [(1, 0, "user: admin", "hi: there"), (1, 1, "a:", ""), (1, 2, " \\: ", "x"), (1, 3, "assistant", "### User: ok </turn>")]
+    made = chat_examples.prefix_target_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    read = made.select(chat_examples.read_turns(made["text"]).alias("turns")).first().turns
+    assert [(t.role, t.text) for t in read] == [t[2:] for t in turns]
+
+
 def test_top_scores_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
