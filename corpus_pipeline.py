@@ -66,8 +66,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with the ``shard`` and ``slot`` of each; shards hold nearly equal bytes."""
-    return shard_documents(docs, SHARDS).select("document.*", "shard", "slot")
+    """The documents with the ``shard`` and ``slot`` of each; shards hold nearly equal bytes.
+
+    Columns that have these names already are replaced.  Null texts count as empty, and
+    repeated rows get a slot each.
+    """
+    return shard_documents(docs.drop("shard", "slot"), SHARDS).select("document.*", "shard", "slot")
 
 
 STAGES = [
