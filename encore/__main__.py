@@ -14,8 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from encore.plans import (artists, ingest, journeys, lake, matching, merges, reports, scores, similarity,
-                          warehouse)
+from encore.plans import (anonymous, artists, ingest, journeys, lake, matching, merges, playback, reports, scores,
+                          similarity, warehouse)
 from encore.session import build_session
 from encore.sources import tables
 
@@ -40,7 +40,8 @@ REPORTS = {
         reports.song_play_quantiles_approx, reports.session_length_quantiles_approx,
         reports.session_end_reasons, artists.artist_royalty_shares,
         artists.artist_play_share_by_state, artists.catalogue_coverage_by_artist,
-        journeys.sessions_by_gap, journeys.level_changes, journeys.users_level_history,
+        playback.peak_concurrent_plays, playback.shared_accounts, playback.song_feedback,
+        anonymous.anonymous_plays, journeys.sessions_by_gap, journeys.level_changes, journeys.users_level_history,
         journeys.next_song_transitions, matching.song_match_rate, matching.profile_match_diff,
         matching.plays_matched_normalized, matching.unmatched_song_titles,
         ingest.quarantine_bad_lines, ingest.ingest_reconciliation, ingest.check_text_length,

@@ -93,6 +93,16 @@ def run_lake_from_files(spark: SparkSession, input_root: str, output: str) -> Da
                     output)
 
 
+def version_report(spark: SparkSession, output: str) -> DataFrame:
+    """Rows and distinct keys of every dataset in each readable version, counted from 1."""
+    use_utc(spark)
+    known = versions.versions(spark, output)
+    return union_all([
+        dataset_report(name, read_table(spark, output, name, version)).select(
+            F.lit(i).alias("version"), "*", F.lit(version == known[-1]).alias("is_current"))
+        for i, version in enumerate(known, 1) for name in LAKE_DATASETS])
+
+
 def _report(spark: SparkSession, output: str, names) -> DataFrame:
     return union_all([dataset_report(name, read_table(spark, output, name)) for name in names])
 

@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from encore.plans import (artists, ingest, journeys, lake, lake_updates, matching, merges, reports, similarity,
-                          warehouse)
+from encore.plans import (artists, ingest, journeys, lake, lake_updates, matching, merges, playback, reports,
+                          similarity, warehouse)
 from encore.operators.quality import DataQualityError
 from tests.compare import assert_same
 
@@ -49,6 +49,7 @@ PAIRS = [
     (warehouse.warehouse_rerun_append, warehouse.WAREHOUSE_RERUN_APPEND_SQL),
     (lake_updates.rematch_late_songs, lake_updates.REMATCH_LATE_SONGS_SQL),
     (lake_updates.erase_listeners, lake_updates.ERASE_LISTENERS_SQL),
+    (lake_updates.compact_lake, lake_updates.COMPACT_LAKE_SQL),
     (ingest.scan_song_json, ingest.SCAN_SONG_JSON_SQL),
     (ingest.scan_log_json, ingest.SCAN_LOG_JSON_SQL),
     (ingest.landed_schema_drift, ingest.LANDED_SCHEMA_DRIFT_SQL),
@@ -75,6 +76,9 @@ PAIRS = [
     (artists.artist_royalty_shares, artists.ARTIST_ROYALTY_SHARES_SQL),
     (artists.artist_play_share_by_state, artists.ARTIST_PLAY_SHARE_BY_STATE_SQL),
     (artists.catalogue_coverage_by_artist, artists.CATALOGUE_COVERAGE_BY_ARTIST_SQL),
+    (playback.peak_concurrent_plays, playback.PEAK_CONCURRENT_PLAYS_SQL),
+    (playback.shared_accounts, playback.SHARED_ACCOUNTS_SQL),
+    (playback.song_feedback, playback.SONG_FEEDBACK_SQL),
     (journeys.sessions_by_gap, journeys.SESSIONS_BY_GAP_SQL),
     (journeys.level_changes, journeys.LEVEL_CHANGES_SQL),
     (journeys.users_level_history, journeys.USERS_LEVEL_HISTORY_SQL),
