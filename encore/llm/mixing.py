@@ -2,10 +2,11 @@
 
 Sources share a budget of words by weight; none is taken more than a set number of
 times, and what it cannot use is shared among the others.  Each source's documents
-are shuffled into one stream, repeated as often as needed and cut into blocks of
-equal words.  Slot ``i`` of the mix belongs to the source in whose stretch of the
-cumulative targets the ``i``-th van der Corput point falls, so every stretch of the
-mix holds the sources in proportion; a source's slots take its blocks in order.
+are shuffled into one stream and repeated as often as needed.  Slot ``i`` of the mix
+belongs to the source in whose stretch of the cumulative targets the ``i``-th van der
+Corput point falls, so every stretch of the mix holds the sources in proportion.  A
+source's stream is cut into as many blocks of equal words as it has slots, which take
+them in order.
 """
 
 from __future__ import annotations
@@ -64,9 +65,10 @@ def _cell(point: str) -> Column:
 
 
 def schedule(sources: DataFrame, block_words: int) -> DataFrame:
-    """``(of_source, turn, slot)``: where in the mix each source's blocks come.
+    """``(of_source, turn, slot)``: the slots of the mix that each source has, in order.
 
-    ``sources`` holds ``source`` and its ``target`` of words.
+    ``sources`` holds ``source`` and its ``target`` of words.  A source that gives less than
+    two blocks can lie between all points; it gets one slot behind them.
     """
     before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     stretches = (sources.where("target > 0")
@@ -79,6 +81,11 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
     points = sources.sparkSession.range(slots).select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("at"))
     owned = (points.withColumn("cell", _cell("at")).join(stretches, "cell")
              .where("at >= low and at < high").select("of_source", "slot"))
+    met = owned.select(F.col("of_source").alias("source")).distinct()
+    missed = sources.where("target > 0").join(met, sources["source"].eqNullSafe(met["source"]), "left_anti").select(
+        F.col("source").alias("of_source"), (F.row_number().over(Window.orderBy("source")) - 1 + slots).cast("long").alias("slot"))
+    owned = owned.unionByName(missed)
+    slots += sources.count()
     return running_sum(owned, ["of_source"], F.col("slot"), slots, [], F.lit(1), "turn")
 
 
@@ -103,7 +110,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                                     budget, most_times), "source-targets")
     shuffled = running_sum(sized, ["source"], F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)), HASHES,
                            ["doc_id", "size", *row], F.col("size"), "start")
-    totals = sources.select(F.col("source").alias("of_source"), "source_size", "target")
+    plan = stored(schedule(sources, block_words).withColumnRenamed("turn", "its_turn"), "mix-schedule")
+    won = plan.groupBy("of_source").agg(F.count(F.lit(1)).alias("slots"))
+    block = F.greatest(F.ceil(F.round("target") / F.coalesce("slots", F.lit(1))), F.lit(1)).cast("long")
+    totals = sources.join(won, sources["source"].eqNullSafe(won["of_source"]), "left").select(
+        F.col("source").alias("of_source"), "source_size", "target", block.alias("block"))
     rows = shuffled.join(totals, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
     # One part for each time that the source's stream is begun.
     last_pass = F.greatest(F.lit(0), F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))) - 1)
@@ -112,19 +123,17 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     end = F.least(begin + F.col("size"), F.round("target").cast("long"))
     rows = rows.withColumn("begin", begin).withColumn("end", end)
     turns = F.when(F.col("end") > F.col("begin"), F.sequence(
-        F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)))
+        F.floor(F.col("begin") / F.col("block")), F.floor((F.col("end") - 1) / F.col("block"))))
     pieces = rows.withColumn("turn", F.explode_outer(turns))
-    place = F.greatest("begin", F.col("turn") * block_words)
+    place = F.greatest("begin", F.col("turn") * F.col("block"))
     pieces = (pieces.where("turn is not null or pass = 0")
               .withColumn("place", place).withColumn("first_word", F.col("place") - F.col("begin"))
-              .withColumn("n_words", F.when(F.col("turn").isNull(), 0).otherwise(
-                  F.least("end", (F.col("turn") + 1) * block_words) - F.col("place"))))
-    plan = schedule(sources, block_words).withColumnRenamed("turn", "its_turn")
-    slots = F.coalesce("slot", F.when(F.col("turn").isNotNull(), F.lit(1 << POINT_BITS) + F.col("turn")))
-    # The points miss a source's exact share by a few slots: blocks left over close the mix.
+              .withColumn("n_words", F.least("end", (F.col("turn") + 1) * F.col("block")) - F.col("place")))
+    # Words are taken by the slots alone.
+    taken = F.when(F.col("slot").isNotNull(), F.col("n_words")).otherwise(0).alias("n_words")
     return pieces.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("turn") == F.col("its_turn")),
-                       "left").select(slots.alias("slot"), "place", "source", "doc_id", "first_word", "n_words", "size",
-                                      "source_size", "target", *row)
+                       "left").select("slot", "place", "source", "doc_id", "first_word", taken, "size", "source_size",
+                                      "target", *row)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

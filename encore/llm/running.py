@@ -28,7 +28,10 @@ def running_sum(df: DataFrame, group: list[str], order: Column, top: int, ties:
     earlier = Window.partitionBy(*[f"_of_{g}" for g in group]).orderBy("_from").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = ranges.withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group],
+    # A plain equality keeps the rows where the window has put them.
+    null_safe = {g: df.schema[g].nullable for g in group}
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) if null_safe[g] else F.col(g) == F.col(f"_of_{g}")
+                                       for g in group],
                   F.col("_range") == F.col("_from"))
     return (rows.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
             .join(starts, same)

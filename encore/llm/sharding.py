@@ -1,11 +1,12 @@
 """Cut a corpus into shards of equal bytes by histogram sort.
 
 Documents are ordered by a hash of their text and then of their id, so equal texts
-lie side by side and go to one shard, unless a border must fall among them.  The
+go to one shard, unless a border must fall among them.  The
 borders are found by counting: each round sums the exact bytes between candidate
 keys over all partitions, keeps the stretches in which a border must lie and
 divides only those further, until every border is within tolerance.  The documents
-themselves are exchanged once, when the borders are known.
+themselves are exchanged once, when the borders are known.  Inside a shard they are
+shuffled, so that copies neither follow each other nor meet in one task.
 """
 
 from __future__ import annotations
@@ -79,7 +80,8 @@ def shard_documents(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
     borders = find_borders(stored(rows.select("key", "size"), "shard-keys"), shards, tolerance)
     shard = sum((F.when(F.col("key") >= border, 1).otherwise(0) for border in borders), F.lit(0))
     placed = rows.withColumn("shard", shard.cast("int"))
-    return running_sum(placed, ["shard"], F.col("key"), 1 << KEY_BITS, [], F.lit(1), "slot").drop("key")
+    shuffled = F.pmod(F.xxhash64("key"), F.lit(1 << KEY_BITS - 1))
+    return running_sum(placed, ["shard"], shuffled, 1 << KEY_BITS - 1, ["key"], F.lit(1), "slot").drop("key")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

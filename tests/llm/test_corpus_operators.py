@@ -126,6 +126,9 @@ def test_mix_meets_its_targets_evenly(spark):
     early = placed[placed["slot"] < placed.loc[placed["slot"] < 2**40, "slot"].max() / 4]
     share = early.groupby("source")["n_words"].sum() / placed.groupby("source")["n_words"].sum()
     assert share["big"] == pytest.approx(0.25, abs=0.05)
+    # Every slot of the schedule takes words of one source, about as many as a block should have.
+    slots = placed.groupby("slot")
+    assert slots["source"].nunique(dropna=False).max() == 1 and slots["n_words"].sum().max() <= 2 * 16
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
@@ -144,9 +147,25 @@ def test_shards_are_equal_gapless_and_keep_copies_together(spark):
     assert len(sizes) == 8 and sizes.max() - sizes.min() <= 2 * 450
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in by_shard["slot"])
     assert (got[got["text"] != "copy" * 20].groupby("text")["shard"].nunique() > 1).sum() <= 7
+    # Copies lie all over their shards.
+    copies = got[got["text"] == "copy" * 20]
+    assert (copies.groupby("shard")["slot"].apply(lambda slots: slots.diff().abs().max()) > 1).any()
     assert sharding.shard_documents(docs.limit(0), 8).count() == 0
 
 
+def test_documents_are_exchanged_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many shards
+    try:
+        plan = sharding.shard_documents(docs, 4)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Next to the documents, only counts of each range are exchanged.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 4 and sum("_of_shard" in line for line in exchanges) == 2, plan
+
+
 # Pipeline
 
 
