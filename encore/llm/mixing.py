@@ -113,8 +113,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     plan = stored(schedule(sources, block_words).withColumnRenamed("turn", "its_turn"), "mix-schedule")
     won = plan.groupBy("of_source").agg(F.count(F.lit(1)).alias("slots"))
     block = F.greatest(F.ceil(F.round("target") / F.coalesce("slots", F.lit(1))), F.lit(1)).cast("long")
-    totals = sources.join(won, sources["source"].eqNullSafe(won["of_source"]), "left").select(
-        F.col("source").alias("of_source"), "source_size", "target", block.alias("block"))
+    # One row per source: once stored, its size is known, and a few sources are sent to where the documents are.
+    totals = stored(sources.join(won, sources["source"].eqNullSafe(won["of_source"]), "left").select(
+        F.col("source").alias("of_source"), "source_size", "target", block.alias("block")), "source-blocks")
     rows = shuffled.join(totals, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
     # One part for each time that the source's stream is begun.
     last_pass = F.greatest(F.lit(0), F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))) - 1)
