@@ -13,7 +13,9 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,6 +32,8 @@ BYTE_OF = {chr(b): b for b in PRINTED} | {
     chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
 # The split pattern of byte-level tokenizers: contractions, letters, digits, other signs, blanks.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for ASCII texts, in the faster of the two libraries.
+ASCII_PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 WORD_CHARACTER = regex.compile(r"[\p{L}\p{N}]")
 # No piece depends on more than this many characters behind it.
 PIECE_LOOKAHEAD = 3
@@ -173,15 +177,15 @@ class Encoder(dict):
             del self[piece]
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
-        at = 0
+        at, piece = 0, ASCII_PIECE if text.isascii() else PIECE
         while at < len(text):
             part = text[at:at + TEXT_SLICE]
-            found, end = PIECE.findall(part), len(part)
+            found, end = piece.findall(part), len(part)
             if at + end < len(text):
                 while found and end > len(part) - PIECE_LOOKAHEAD:
                     end -= len(found.pop())
                 if not found:  # one piece fills the slice
-                    found = [PIECE.match(text, at).group()]
+                    found = [piece.match(text, at).group()]
                     end = len(found[0])
             yield found
             at += end
@@ -222,6 +226,12 @@ class Encoder(dict):
         return [np.frombuffer(b"".join(own), np.int32) for own in ids]
 
 
+@lru_cache(1)
+def encoder_of(vocabulary: str, specials: bool = True) -> Encoder:
+    """The worker's encoder, which its next tasks find with all pieces it remembers."""
+    return Encoder(vocabulary, specials)
+
+
 def token_bytes(vocabulary: str) -> pa.Array:
     """The bytes of every token, by id."""
     spec = json.loads(vocabulary)
@@ -265,7 +275,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text", sp
     kept = [c for c in docs.columns if c not in (text_column, "tokens")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, specials)
+        encoder = encoder_of(vocabulary, specials)
         for batch in batches:
             for part in text_parts(batch, len(kept), BATCH_BYTES):
                 ids = encoder.encode(part.column(len(kept)).to_pylist())

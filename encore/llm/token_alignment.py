@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,29 +104,34 @@ class Aligner:
         groups = groups_of(*spans)
         owner = np.repeat(np.arange(len(texts)), counts[0])
         left, right = overlaps(*spans)
-        pairs = ids[0][left].astype(np.int64) << 32 | ids[1][right]
-        order = np.lexsort((pairs, owner[left]))
-        pairs, of = pairs[order], owner[left][order]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]) | (of[1:] != of[:-1])
-        at = np.flatnonzero(new)
-        kinds = np.searchsorted(of[at], np.arange(len(texts) + 1)).astype(np.int32)
+        # Document and both ids in one number, which sorts much faster than three.
+        bits_a, bits_b = (n.bit_length() for n in self.sizes)
+        links = np.sort((owner[left] << bits_a | ids[0][left]) << bits_b | ids[1][right])
+        at = np.flatnonzero(np.append(True, links[1:] != links[:-1])[:len(links)])
+        kinds = np.searchsorted(links[at] >> bits_a + bits_b, np.arange(len(texts) + 1)).astype(np.int32)
+        pairs = (links[at] >> bits_b & (1 << bits_a) - 1) << 32 | links[at] & (1 << bits_b) - 1
         written = self._written(ids, list(groups))
         ends = np.cumsum(np.concatenate([[0], counts[0] + counts[1]]))
         places = np.frombuffer(written.buffers()[1], np.int64)[:len(written) + 1]
         signs = written.buffers()[2].to_pybytes() if len(written) else b""
         opened = np.searchsorted(owner, np.arange(len(texts)))
         n_groups = [int(groups[0][o + n - 1] - groups[0][o] + 1) if n else 0 for o, n in zip(opened, counts[0], strict=True)]
-        links = np.bincount(owner[left], minlength=len(texts))
+        n_links = np.bincount(owner[left], minlength=len(texts))
         return pa.RecordBatch.from_arrays([
             doc_ids, pa.array([block] * len(texts), pa.int64()), pa.array(counts[0], pa.int64()),
-            pa.array(counts[1], pa.int64()), pa.array(n_groups, pa.int64()), pa.array(links, pa.int64()),
+            pa.array(counts[1], pa.int64()), pa.array(n_groups, pa.int64()), pa.array(n_links, pa.int64()),
             pa.array([signs[places[a]:max(places[a], places[b] - 1)].decode() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string()),
-            pa.ListArray.from_arrays(kinds, pa.array(pairs[at])),
-            pa.ListArray.from_arrays(kinds, pa.array(np.diff(np.append(at, len(pairs))).astype(np.int32))),
+            pa.ListArray.from_arrays(kinds, pa.array(pairs)),
+            pa.ListArray.from_arrays(kinds, pa.array(np.diff(np.append(at, len(links))).astype(np.int32))),
         ], names=[c.split()[0] for c in ALIGNED.split(", ")])
 
 
+@lru_cache(1)
+def aligner_of(vocabulary: str, model: bytes) -> Aligner:
+    """The worker's aligner, which its next tasks find with all pieces it remembers."""
+    return Aligner(vocabulary, model)
+
+
 def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row the aligned tokens of its whole text (``ALIGNED``).
 
@@ -137,7 +143,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_column: str
     were aligned together; store the result before relying on it.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = Aligner(vocabulary, model), TaskContext.get().partitionId() << 32
+        aligner, block = aligner_of(vocabulary, model), TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_parts(batch, 1, BLOCK_BYTES):
                 yield aligner.align(part.column(0), part.column(1).to_pylist(), block)

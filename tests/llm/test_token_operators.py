@@ -187,3 +187,11 @@ def test_words_of_texts(spark):
     assert Counter(r.word for r in words.collect()) == Counter(
         ["Élan", "Élan", "don", "t", "x", "straße×", "ab" * 500_000, "don"])
     assert [tuple(r) for r in spelling.count_words(words, 3, 2).orderBy("word").collect()] == [("don", 2), ("Élan", 2)]
+
+
+def test_ascii_texts_split_like_all_others():
+    rng = np.random.default_rng(3)
+    letters = np.array(list("'stmdrevl 10 \t\n\x0b\x1c\x1f\x00.!\r"))
+    for row in letters[rng.integers(0, len(letters), (20_000, 14))]:
+        text = "".join(row)
+        assert byte_pairs.ASCII_PIECE.findall(text) == byte_pairs.PIECE.findall(text), repr(text)
