@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from encore.operators import star
 from encore.plans import journeys, lake, reports, warehouse
 
 
@@ -43,3 +44,17 @@ def test_scan_reads_only_needed_columns(spark):
 def test_top_songs_limits_before_shuffle(spark):
     plan = _plan(reports.top_songs_per_day(spark, _root()))
     assert "WindowGroupLimit" in plan
+
+
+def test_plays_are_not_sorted_to_find_their_songs(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large catalogue
+    try:
+        plays = spark.createDataFrame([("Blue", 1), ("Blue", 2), ("Red", 3), (None, 4)], "song string, n int")
+        songs = spark.createDataFrame([("Blue", "S1", "A1"), ("Blue", "S2", "A1")], "title string, song_id string, artist_id string")
+        matched = star.title_matches(plays, songs)
+        assert "SortMergeJoin" not in matched._jdf.queryExecution().toString()
+        assert sorted((r["n"], r["song_id"] or "") for r in matched.collect()) == [
+            (1, "S1"), (1, "S2"), (2, "S1"), (2, "S2"), (3, ""), (4, "")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
