@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from encore.operators import sketches
 from encore.operators.graph import components
+from encore.operators.sketches import exact_jaccard, minhash_signatures, within_reach
 from encore.plans.similarity import similar_songs
 
 
@@ -19,3 +21,22 @@ def test_similar_songs_are_those_above_the_threshold(spark):
     events = spark.createDataFrame(rows, "page string, ts long, userId string, song string, artist string, note string")
     got = similar_songs(events).collect()
     assert [(r.song_a, r.song_b, r.jaccard_estimate) for r in got] == [("a", "b", 0.6)]
+
+
+def test_only_pairs_within_reach_are_counted_and_none_is_lost(spark):
+    # Sets of 40 numbers, each two further than the last: the first shares 40 - 2i numbers with set i.
+    members = spark.range(30).selectExpr("format_string('%02d', id) AS key", "explode(sequence(2 * id, 2 * id + 39)) AS member")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    pairs = sizes.select(F.lit("00").alias("key_a"), F.col("key").alias("key_b")).where("key_b > '00'")
+    kept = {r["key_b"] for r in within_reach(pairs, members, sizes, "member", 0.5).collect()}
+    jaccard = {r["key_b"]: r["jaccard"] for r in exact_jaccard(pairs, members, sizes, "member").collect()}
+    assert {k for k, v in jaccard.items() if v >= 0.5} <= kept
+    assert not kept & {f"{i:02d}" for i in range(10, 30)}
+
+
+def test_a_set_summarized_in_parts_has_the_same_signature(spark, monkeypatch):
+    members = spark.range(500).selectExpr("IF(id < 20, 'small', 'large') AS key", "id AS member")
+    whole = minhash_signatures(members, "member", 6).orderBy("key").collect()
+    monkeypatch.setattr(sketches, "PART_MEMBERS", 50)
+    assert minhash_signatures(members, "member", 6).orderBy("key").collect() == whole
+    assert [r["size"] for r in whole] == [480, 20]
